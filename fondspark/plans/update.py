@@ -216,9 +216,12 @@ def run_start_time(spark: SparkSession, paths: RunPaths) -> str:
 
 
 class StepRunner:
-    """Runs named steps once per run id, recording a durable marker after each."""
+    """Runs named steps once per run id, recording a durable marker after each.
 
-    def __init__(self, spark: SparkSession, paths: RunPaths, stop_after: str | None = None):
+    ``paths`` is any object with a ``marker(step)`` method naming the marker file.
+    """
+
+    def __init__(self, spark: SparkSession, paths, stop_after: str | None = None):
         self.spark, self.paths, self.stop_after = spark, paths, stop_after
         self.ran: list[str] = []
 
