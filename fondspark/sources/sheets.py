@@ -54,7 +54,7 @@ def _csv_reader(spark: SparkSession, encoding: str):
 def file_headers(spark: SparkSession, paths: list[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The header line of each CSV file, found in one distributed pass."""
     lines = (
-        spark.read.option("encoding", encoding).option("wholetext", "false").text(paths)
+        spark.read.option("recursiveFileLookup", "true").text(paths)
         .select(F.input_file_name().alias("file"), F.col("value"), F.monotonically_increasing_id().alias("_mid"))
     )
     return lines.groupBy("file").agg(F.min_by("value", "_mid").alias("header"))
@@ -66,17 +66,31 @@ def _split_header(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
+def relative_to(file_col, root: str):
+    """A file URI as a path relative to ``root`` (unchanged when outside it)."""
+    import re
+
+    tail = root.rstrip("/")
+    tail = tail.split(":", 1)[1] if tail.startswith("file:") else tail
+    tail = "/" + tail.lstrip("/")
+    rel = F.regexp_extract(file_col, r"^(?:file:)?/*" + re.escape(tail.lstrip("/")) + r"/(.*)$", 1)
+    return F.when(rel != "", rel).otherwise(file_col)
+
+
 def read_edit_sheet(
     spark: SparkSession,
     paths: list[str] | str,
     encoding: str = DEFAULT_ENCODING,
     required: tuple[str, ...] = SHEET_COLUMNS,
+    source_root: str | None = None,
 ) -> DataFrame:
     """Read edit-sheet CSV files into ``source_file, row_no, malformed`` plus the 26 cells.
 
     Files are grouped by their header line; each group is read with a schema
     built from that header, so cells bind by name.  A file whose header lacks
-    a required column fails the job before any row is read.
+    a required column fails the job before any row is read.  With
+    ``source_root`` each ``source_file`` is the file's path below that folder.
+    Paths may be files or folders (read recursively).
     """
     encoding = _normalise_encoding(encoding)
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -95,9 +109,10 @@ def read_edit_sheet(
             fields.append(StructField(n if k == 0 else f"{n}__dup{k}", StringType(), True))
         schema = StructType(fields + [StructField(_CORRUPT, StringType(), True)])
         df = _csv_reader(spark, encoding).schema(schema).csv(g["files"])
+        name = F.input_file_name() if source_root is None else relative_to(F.input_file_name(), source_root)
         parts.append(
             df.select(
-                F.input_file_name().alias("source_file"),
+                name.alias("source_file"),
                 F.monotonically_increasing_id().alias("_mid"),
                 F.col(_CORRUPT).isNotNull().alias("malformed"),
                 *[F.col(f"`{c}`").alias(c) for c in SHEET_COLUMNS],
