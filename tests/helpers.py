@@ -49,8 +49,11 @@ def duck_rows(tables_dir: str, sql: str, columns=None):
 def assert_same(left: Counter, right: Counter, limit: int = 5):
     if left == right:
         return
-    only_l = list((left - right).elements())[:limit]
-    only_r = list((right - left).elements())[:limit]
+    def short(rows):
+        return [tuple(v[:80] + "..." if isinstance(v, str) and len(v) > 80 else v for v in r) for r in rows]
+
+    only_l = short(list((left - right).elements())[:limit])
+    only_r = short(list((right - left).elements())[:limit])
     raise AssertionError(
         f"results differ: {sum(left.values())} vs {sum(right.values())} rows\n"
         f"only in first: {only_l}\nonly in second: {only_r}"
