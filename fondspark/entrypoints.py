@@ -68,16 +68,15 @@ def export_edit_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _cat(spark, tables_dir)
     out = new_output_dir(spark, "export")
     sheet = export_sheet(cat)
-    spark_sheet = sheet.checkpoint(eager=True)
-    export_to_csv(spark_sheet, f"{out}/sheet")
-    return spark_sheet
+    export_to_csv(sheet, f"{out}/sheet")
+    return sheet
 
 
 def export_edit_sheet_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export with quotes kept, notes classified by type and whole-extent slots."""
     cat = _cat(spark, tables_dir)
     out = new_output_dir(spark, "export-corrected")
-    sheet = export_sheet(cat, corrected=True).checkpoint(eager=True)
+    sheet = export_sheet(cat, corrected=True)
     export_to_csv(sheet, f"{out}/sheet")
     return sheet
 
@@ -191,7 +190,7 @@ def oversized_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_edit_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export, write as CSV (ISO-8859-1 unless a cell needs UTF-8), read back cell for cell."""
-    sheet = export_sheet(_cat(spark, tables_dir)).checkpoint(eager=True)
+    sheet = export_sheet(_cat(spark, tables_dir))
     out = f"{new_output_dir(spark, 'sheet')}/sheet"
     used = export_to_csv(sheet, out)
     back = read_edit_sheet(spark, sheet_files(spark, out), sheet_encoding(spark, out))
@@ -230,7 +229,10 @@ def lookup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_snapshot(cat: Catalogue) -> DataFrame:
-    return _snapshot(cat).where("valid")
+    """Current records whose document parses as JSON (of any kind)."""
+    from fondspark.functions import jsonv
+
+    return _snapshot(cat).where(jsonv.parse(F.col("json")).isNotNull())
 
 
 def lookup_digital_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,7 +446,7 @@ def record_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_trip_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _cat(spark, tables_dir)
-    sheet = export_sheet(cat).checkpoint(eager=True)
+    sheet = export_sheet(cat)
     out = f"{new_output_dir(spark, 'round-trip')}/sheet"
     return jobs.round_trip(spark, sheet, _snapshot(cat), cat.digital_object, out)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondspark.session import work_dir
@@ -12,10 +12,30 @@ from fondspark.session import work_dir
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    The check is one bounded count (``limit(max_rows + 1)``), remembered per
+    logical plan so repeated lookups of the same table cost one job.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows over all task slots before CPU-heavy per-row work.
+
+    Adaptive execution sizes partitions by bytes, which puts a small but
+    expensive input (documents being merged) into one task; a fixed count of
+    twice the default parallelism keeps every core busy.
+    """
+    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    return df.repartition(n, *keys)
 
 
 def distinct_concat(value: Column, sep: str = "; ") -> Column:
@@ -47,8 +67,6 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    from pyspark.sql import Window
-
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )

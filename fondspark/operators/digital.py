@@ -52,7 +52,7 @@ def title_range(links: DataFrame) -> DataFrame:
 
 def request_title(snapshot: DataFrame, digital_object: DataFrame) -> DataFrame:
     """Title for the standard access link: digital-object titles first, then component_id."""
-    valid = snapshot.where(jsonv.is_object(jsonv.parse(F.col("json"))))
+    valid = snapshot.where(jsonv.parse(F.col("json")).isNotNull())
     ranges = title_range(lookup_digital_objects(valid, digital_object))
     m = jsonv.as_object(jsonv.parse(F.col("json")))
     comp = jsonv.string_field(m, "component_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fondspark.functions import jsonv
 from fondspark.functions.cells import not_blank
 from fondspark.operators import merge as mg
+from fondspark.operators.common import spread
 from fondspark.operators.digital import request_title
 from fondspark.operators.edits import edit_struct
 
@@ -22,7 +23,8 @@ def paired(updates: DataFrame, snapshot: DataFrame, valid_only: bool = True) ->
     if valid_only:
         snap = snap.where("valid")
     j = updates.join(snap, updates["archival_object_uri"] == snap["_uri"])
-    return j.select(F.col("archival_object_uri").alias("uri"), F.col("_json").alias("json"), edit_struct().alias("e"))
+    out = j.select(F.col("archival_object_uri").alias("uri"), F.col("_json").alias("json"), edit_struct().alias("e"))
+    return spread(out, "uri")
 
 
 def _with_titles(pairs: DataFrame, snapshot: DataFrame, digital_object: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ table; the outcome table, the new snapshot and the write requests are all
 derived from it, so the merge never runs twice.
 
 Every step of :func:`run_bulk_update` writes its output to its own folder and
-then a marker; a restarted run with the same run id skips steps whose marker
+then a marker.  The first step stores the current versions of the targeted
+records as read, so backups and the fold work from one fixed input; a restarted run with the same run id skips steps whose marker
 exists and recomputes the rest from the snapshot it read, which is never
 modified, so no edit is applied twice.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from fondspark.functions import jsonv
 from fondspark.functions.uris import backup_key
 from fondspark.operators import merge as mg
+from fondspark.operators.common import spread
 from fondspark.operators.digital import request_title
 from fondspark.operators.edits import edit_struct, rows_for
 from fondspark.session import path_exists, read_text_file, write_text_file
@@ -98,6 +100,23 @@ def grouped_edits(updates: DataFrame) -> DataFrame:
     )
 
 
+def target_uris(updates: DataFrame) -> DataFrame:
+    """Distinct URIs named by update rows."""
+    return updates.where(F.col("archival_object_uri").isNotNull()).select(
+        F.col("archival_object_uri").alias("uri")).distinct()
+
+
+def targeted_snapshot(record_json: DataFrame, updates: DataFrame) -> DataFrame:
+    """Current versions of only the records update rows name.
+
+    The raw export is semi-joined to the targeted URIs before the per-URI
+    reduction, so documents no row names are never shuffled.
+    """
+    from fondspark.sources.records import refresh_record_snapshot as refresh
+
+    return refresh(record_json.join(target_uris(updates), "uri", "left_semi"))
+
+
 def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFrame, corrected: bool = False,
                wording: mg.AccessNoteWording = mg.AccessNoteWording()) -> DataFrame:
     """Per targeted current record: the folded document and one status per row.
@@ -107,10 +126,10 @@ def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFram
     """
     groups = grouped_edits(updates)
     current = snapshot.select("uri", "lock_version", "system_mtime", "json").join(groups, "uri")
-    wants_title = F.exists(F.col("edits"), lambda e: F.coalesce(e["use_standard_access_note"] == "Y", F.lit(False)))
-    needing = current.where(wants_title).select("uri", "json")
+    wanted = updates.where(F.coalesce(F.col("use_standard_access_note") == "Y", F.lit(False)))
+    needing = snapshot.join(target_uris(wanted), "uri", "left_semi").select("uri", "json")
     titles = request_title(needing, digital_object)
-    with_titles = current.join(titles, "uri", "left")
+    with_titles = spread(current.join(titles, "uri", "left"), "uri")
     folded = with_titles.withColumn("_f", named_fold_column(corrected, wording))
     st = F.col("_f.statuses")
     return folded.select(
@@ -171,6 +190,7 @@ def update_requests(folded: DataFrame) -> DataFrame:
 class RunPaths:
     root: str
     run_id: str
+    seconds: dict | None = None
 
     @property
     def run(self) -> str:
@@ -180,6 +200,10 @@ class RunPaths:
     def backups(self) -> str:
         return f"{self.root}/backups"
 
+    @property
+    def read(self) -> str:
+        return f"{self.run}/read"
+
     @property
     def folded(self) -> str:
         return f"{self.run}/folded"
@@ -224,13 +248,18 @@ class StepRunner:
     def __init__(self, spark: SparkSession, paths, stop_after: str | None = None):
         self.spark, self.paths, self.stop_after = spark, paths, stop_after
         self.ran: list[str] = []
+        self.seconds: dict[str, float] = {}
 
     def step(self, name: str, action) -> None:
+        import time
+
         marker = self.paths.marker(name)
         if path_exists(self.spark, marker):
             return
+        start = time.perf_counter()
         action()
         write_text_file(self.spark, marker, "done")
+        self.seconds[name] = round(time.perf_counter() - start, 3)
         self.ran.append(name)
         if self.stop_after == name:
             raise RunInterrupted(name)
@@ -259,11 +288,16 @@ def run_bulk_update(
     snapshot = refresh_record_snapshot(record_json)
     upd = updates if updates is not None else rows_for(edit_row, "update", mode)
 
+    def read() -> None:
+        targeted_snapshot(record_json, upd).write.mode("overwrite").parquet(paths.read)
+
     def backups() -> None:
-        (backups_for(upd, snapshot, run_id).write.mode("overwrite").partitionBy("run_id").parquet(paths.backups))
+        targeted = spark.read.parquet(paths.read)
+        (backups_for(upd, targeted, run_id).write.mode("overwrite").partitionBy("run_id").parquet(paths.backups))
 
     def fold() -> None:
-        fold_edits(upd, snapshot, digital_object, corrected).write.mode("overwrite").parquet(paths.folded)
+        targeted = spark.read.parquet(paths.read)
+        fold_edits(upd, targeted, digital_object, corrected).write.mode("overwrite").parquet(paths.folded)
 
     def snap() -> None:
         folded = spark.read.parquet(paths.folded)
@@ -282,10 +316,12 @@ def run_bulk_update(
     def requests() -> None:
         update_requests(spark.read.parquet(paths.folded)).write.mode("overwrite").parquet(paths.requests)
 
+    runner.step("read", read)
     runner.step("backups", backups)
     runner.step("fold", fold)
     runner.step("snapshot", snap)
     runner.step("outcomes", outcomes)
     runner.step("quarantine", quarantine)
     runner.step("requests", requests)
+    paths.seconds = runner.seconds
     return paths

@@ -151,19 +151,23 @@ def write_edit_sheet(
     encoding: str = DEFAULT_ENCODING,
     columns: tuple[str, ...] = SHEET_COLUMNS,
     order_by: str | None = None,
+    range_partitioned: bool = False,
 ) -> str:
     """Write sheet rows as CSV with a header; returns the encoding used.
 
     Output is a folder of CSV parts in row order (when ``order_by`` is given),
-    written by many tasks.  The encoding actually used is recorded in
-    ``_ENCODING`` next to the parts.
+    written by many tasks.  With ``range_partitioned`` the rows are already
+    range-partitioned by ``order_by`` (partition i before partition i+1), so
+    only a sort within each part is needed.  The encoding actually used is
+    recorded in ``_ENCODING`` next to the parts.
     """
     encoding = _normalise_encoding(encoding)
     cols = list(columns)
     used = "UTF-8" if unrepresentable(df, cols, encoding) else encoding
     out = df.select(*cols)
     if order_by is not None:
-        out = df.orderBy(order_by).select(*cols)
+        ordered = df.sortWithinPartitions(order_by) if range_partitioned else df.orderBy(order_by)
+        out = ordered.select(*cols)
     (
         out.write.mode("overwrite")
         .option("header", "true")
