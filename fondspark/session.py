@@ -21,12 +21,18 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); on a cluster it comes from the submit configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
+        "spark.driver.memory": driver_memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fondspark import SHEET_COLUMNS
-from fondspark.session import read_text_file, write_text_file
+from fondspark.session import new_output_dir, read_text_file, write_text_file
 
 DEFAULT_ENCODING = "ISO-8859-1"
 ENCODING_SIDECAR = "_ENCODING"
@@ -60,6 +60,16 @@ def file_headers(spark: SparkSession, paths: list[str], encoding: str = DEFAULT_
     return lines.groupBy("file").agg(F.min_by("value", "_mid").alias("header"))
 
 
+def _malformed(cells) -> "F.Column":
+    """True for a row Spark could not split into the header's cells.
+
+    The test also reads the cells (it can never be true through them), because
+    Spark rejects queries that read only the corrupt-record column of a CSV scan.
+    """
+    width = F.length(F.concat_ws("", *[F.col(f"`{c}`") for c in cells]))
+    return F.col(_CORRUPT).isNotNull() | (width < 0)
+
+
 def _split_header(header: str) -> list[str]:
     import csv
 
@@ -83,6 +93,7 @@ def read_edit_sheet(
     encoding: str = DEFAULT_ENCODING,
     required: tuple[str, ...] = SHEET_COLUMNS,
     source_root: str | None = None,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Read edit-sheet CSV files into ``source_file, row_no, malformed`` plus the 26 cells.
 
@@ -91,6 +102,11 @@ def read_edit_sheet(
     a required column fails the job before any row is read.  With
     ``source_root`` each ``source_file`` is the file's path below that folder.
     Paths may be files or folders (read recursively).
+
+    The parsed, numbered rows are written once to ``stage_dir`` (a fresh
+    folder under the work folder by default) and returned as a scan of that
+    copy: CSV parsing and row numbering then run once however the rows are
+    used, and the plan handed on is a plain parquet scan.
     """
     encoding = _normalise_encoding(encoding)
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -114,7 +130,7 @@ def read_edit_sheet(
             df.select(
                 name.alias("source_file"),
                 F.monotonically_increasing_id().alias("_mid"),
-                F.col(_CORRUPT).isNotNull().alias("malformed"),
+                _malformed(SHEET_COLUMNS).alias("malformed"),
                 *[F.col(f"`{c}`").alias(c) for c in SHEET_COLUMNS],
             )
         )
@@ -133,7 +149,9 @@ def read_edit_sheet(
         F.when(F.col("malformed"), F.lit(None).cast("string")).otherwise(F.coalesce(F.col(c), F.lit(""))).alias(c)
         for c in SHEET_COLUMNS
     ]
-    return out.select("source_file", "row_no", "malformed", *cells)
+    staged = stage_dir or new_output_dir(spark, "sheet-rows")
+    out.select("source_file", "row_no", "malformed", *cells).write.mode("overwrite").parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def unrepresentable(df: DataFrame, columns: list[str], encoding: str) -> bool:
