@@ -30,7 +30,7 @@ from fondspark.plans import jobs
 from fondspark.plans import steps
 from fondspark.plans.export import export_edit_sheet as export_sheet
 from fondspark.plans.export import export_frame, export_to_csv
-from fondspark.plans.update import RunPaths, fold_edits as fold, run_bulk_update
+from fondspark.plans.update import RunPaths, final_folds, fold_edits as fold, run_bulk_update
 from fondspark.session import new_output_dir
 from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.records import merge_into_snapshot, read_records as summarise, refresh_record_snapshot
@@ -311,7 +311,7 @@ def apply_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fold_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _cat(spark, tables_dir)
-    f = fold(_updates(cat), _snapshot(cat), cat.digital_object)
+    f = final_folds(fold(_updates(cat), _snapshot(cat), cat.digital_object))
     return f.select("uri", "n_rows", "n_applied", F.coalesce(F.col("new_json"), F.col("json")).alias("json"))
 
 

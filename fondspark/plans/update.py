@@ -8,6 +8,13 @@ that some row asks a standard note for.  The fold is written once to a staged
 table; the outcome table, the new snapshot and the write requests are all
 derived from it, so the merge never runs twice.
 
+A record named by more than ``FOLD_CHUNK_ROWS`` rows is not gathered whole:
+its rows are cut into chunks in sheet order and folded chunk after chunk,
+each round starting from the document the previous round ended with.  Each
+row's outcome depends on every earlier row of its record, so the chunks of
+one record run in sequence, but no task holds more than one chunk of rows and
+the per-row status list never grows past the chunk size.
+
 Every step of :func:`run_bulk_update` writes its output to its own folder and
 then a marker.  The first step stores the current versions of the targeted
 records as read, so backups and the fold work from one fixed input; a restarted run with the same run id skips steps whose marker
@@ -26,7 +33,7 @@ from pyspark.sql import functions as F
 from fondspark.functions import jsonv
 from fondspark.functions.uris import backup_key
 from fondspark.operators import merge as mg
-from fondspark.operators.common import spread
+from fondspark.operators.common import broadcast_if_small, global_rank, spread
 from fondspark.operators.digital import request_title
 from fondspark.operators.edits import edit_struct, rows_for
 from fondspark.session import path_exists, read_text_file, write_text_file
@@ -62,7 +69,11 @@ def _fold_step(acc: Column, e: Column, rt: Column, corrected: bool, wording: mg.
 
 def fold_column(json_text: Column, edits: Column, rt: Column, corrected: bool = False,
                 wording: mg.AccessNoteWording = mg.AccessNoteWording()) -> Column:
-    """Fold sorted edit structs into one document: ``struct<doc, canon, valid, statuses, changed>``."""
+    """Fold sorted edit structs into one document: ``struct<doc, canon, valid, statuses, changed>``.
+
+    ``json_text`` may be a record as stored or the canonical text a previous
+    chunk ended with; canonical text parses back to the same document.
+    """
     m = jsonv.as_object(jsonv.parse(json_text))
     zero = F.struct(
         m.alias("doc"),
@@ -78,7 +89,7 @@ _FOLD_CACHE: dict[tuple, Column] = {}
 
 
 def named_fold_column(corrected: bool, wording: mg.AccessNoteWording) -> Column:
-    """The fold over columns ``json``, ``edits`` and ``request_title``, built once per session.
+    """The fold over columns ``_start``, ``edits`` and ``request_title``, built once per session.
 
     The merge expression has thousands of nodes; building it is a fixed cost
     paid on the Python side, so the finished column is reused.
@@ -87,17 +98,60 @@ def named_fold_column(corrected: bool, wording: mg.AccessNoteWording) -> Column:
 
     key = (id(SparkContext._active_spark_context), corrected, wording)
     if key not in _FOLD_CACHE:
-        _FOLD_CACHE[key] = fold_column(F.col("json"), F.col("edits"), F.col("request_title"), corrected, wording)
+        _FOLD_CACHE[key] = fold_column(F.col("_start"), F.col("edits"), F.col("request_title"), corrected, wording)
     return _FOLD_CACHE[key]
 
 
+# Most update rows one fold step handles for one record.  A record named by
+# more rows is folded in consecutive chunks of this size, so no task ever
+# holds more than this many of one record's rows, however hot the record.
+FOLD_CHUNK_ROWS = 4096
+
+
+def _keyed(updates: DataFrame) -> DataFrame:
+    return updates.where(F.col("archival_object_uri").isNotNull()).withColumn("uri", F.col("archival_object_uri"))
+
+
 def grouped_edits(updates: DataFrame) -> DataFrame:
     """Update rows with a URI, grouped per URI and sorted by (source_file, row_no)."""
-    return (
-        updates.where(F.col("archival_object_uri").isNotNull())
-        .groupBy(F.col("archival_object_uri").alias("uri"))
+    return _keyed(updates).groupBy("uri").agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
+
+
+def edit_chunks(updates: DataFrame, chunk_rows: int = FOLD_CHUNK_ROWS) -> tuple[DataFrame, int]:
+    """Each record's update rows in sheet order, cut into chunks of at most ``chunk_rows``.
+
+    Returns ``(chunks, rounds)``: columns uri, chunk (0-based), n_chunks and
+    edits (sorted structs), and the largest chunk count.  Counting rows per
+    record is a map-side partial aggregate.  Records within the limit are
+    grouped whole; rows of the few records beyond it are numbered with a
+    range-partitioned global sort, which spreads a hot record over many tasks
+    instead of sorting it in one, and then grouped by (record, chunk).
+    """
+    keyed = _keyed(updates)
+    counts = keyed.groupBy("uri").agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.agg(F.max("_n")).first()[0] or 0
+    if largest <= chunk_rows:
+        whole = grouped_edits(updates).withColumn("chunk", F.lit(0)).withColumn("n_chunks", F.lit(1))
+        return whole, 1
+    hot = counts.where(F.col("_n") > chunk_rows).select(
+        "uri", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int").alias("n_chunks"))
+    hot_b = broadcast_if_small(hot)
+    cold = (
+        keyed.join(hot_b, "uri", "left_anti").groupBy("uri")
         .agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
+        .withColumn("chunk", F.lit(0)).withColumn("n_chunks", F.lit(1))
     )
+    rows = keyed.join(hot_b, "uri").select("uri", "n_chunks", edit_struct().alias("e"))
+    ranked = global_rank(rows, [F.col("uri"), F.col("e.source_file"), F.col("e.row_no")], "_rank")
+    first = broadcast_if_small(ranked.groupBy("uri").agg(F.min("_rank").alias("_first")))
+    chunked = (
+        ranked.join(first, "uri")
+        .withColumn("chunk", F.floor((F.col("_rank") - F.col("_first")) / F.lit(chunk_rows)).cast("int"))
+        .groupBy("uri", "chunk", "n_chunks")
+        .agg(F.array_sort(F.collect_list("e")).alias("edits"))
+    )
+    rounds = -(-largest // chunk_rows)
+    return cold.unionByName(chunked), rounds
 
 
 def target_uris(updates: DataFrame) -> DataFrame:
@@ -117,29 +171,81 @@ def targeted_snapshot(record_json: DataFrame, updates: DataFrame) -> DataFrame:
     return refresh(record_json.join(target_uris(updates), "uri", "left_semi"))
 
 
-def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFrame, corrected: bool = False,
-               wording: mg.AccessNoteWording = mg.AccessNoteWording()) -> DataFrame:
-    """Per targeted current record: the folded document and one status per row.
+_CARRIED = ["uri", "lock_version", "system_mtime", "json", "request_title"]
+
 
-    Columns: uri, lock_version, system_mtime, json (as read), edits, n_rows,
-    n_applied, changed, new_json, statuses.
+def _fold_round(start: DataFrame, chunk: DataFrame, corrected: bool, wording: mg.AccessNoteWording) -> DataFrame:
+    """Fold one chunk per record, starting from ``_start`` and the running totals in ``start``."""
+    j = spread(start.join(chunk, "uri"), "uri")
+    folded = j.withColumn("_f", named_fold_column(corrected, wording))
+    st = F.col("_f.statuses")
+    changed = F.col("_changed") | F.col("_f.changed")
+    last_here = F.try_element_at(F.filter(st, lambda x: x["status"] != "invalid_record"), F.lit(-1))
+    return folded.select(
+        *_CARRIED, "chunk",
+        (F.col("chunk") == F.col("n_chunks") - 1).alias("final"),
+        (F.col("_n_rows") + F.size("edits")).cast("int").alias("n_rows"),
+        (F.col("_n_applied") + F.size(F.filter(st, lambda x: x["status"] != "invalid_record"))).cast("int")
+        .alias("n_applied"),
+        changed.alias("changed"),
+        F.when(changed, F.col("_f.canon")).alias("new_json"),
+        F.col("_f.canon").alias("end_text"),
+        F.coalesce(
+            F.when(last_here.isNotNull(), F.struct(last_here["source_file"].alias("source_file"),
+                                                   last_here["row_no"].alias("row_no"))),
+            F.col("_last"),
+        ).alias("last_applied"),
+        st.alias("statuses"),
+    )
+
+
+def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFrame, corrected: bool = False,
+               wording: mg.AccessNoteWording = mg.AccessNoteWording(),
+               chunk_rows: int = FOLD_CHUNK_ROWS) -> DataFrame:
+    """One row per targeted current record and chunk of its rows: the document after the chunk.
+
+    Columns: uri, lock_version, system_mtime, json (as read), request_title,
+    chunk, final, n_rows and n_applied (running totals), changed (so far),
+    new_json (when changed), end_text, last_applied, statuses (one per row of
+    the chunk).  The row with ``final`` true carries the record's totals and
+    final document; exploding ``statuses`` over all rows gives one status per
+    update row.
+
+    Chunks run in rounds: round k folds chunk k of every record that has one,
+    starting from the document round k-1 ended with.  With every record under
+    the chunk size, there is a single round and nothing is materialised.
     """
-    groups = grouped_edits(updates)
-    current = snapshot.select("uri", "lock_version", "system_mtime", "json").join(groups, "uri")
+    chunks, rounds = edit_chunks(updates, chunk_rows)
     wanted = updates.where(F.coalesce(F.col("use_standard_access_note") == "Y", F.lit(False)))
     needing = snapshot.join(target_uris(wanted), "uri", "left_semi").select("uri", "json")
     titles = request_title(needing, digital_object)
-    with_titles = spread(current.join(titles, "uri", "left"), "uri")
-    folded = with_titles.withColumn("_f", named_fold_column(corrected, wording))
-    st = F.col("_f.statuses")
-    return folded.select(
-        "uri", "lock_version", "system_mtime", "json", "edits",
-        F.size("edits").cast("int").alias("n_rows"),
-        F.size(F.filter(st, lambda x: x["status"] != "invalid_record")).cast("int").alias("n_applied"),
-        F.col("_f.changed").alias("changed"),
-        F.when(F.col("_f.changed"), F.col("_f.canon")).alias("new_json"),
-        st.alias("statuses"),
+    base = snapshot.select("uri", "lock_version", "system_mtime", "json").join(titles, "uri", "left")
+    start = base.select(
+        *_CARRIED, F.col("json").alias("_start"), F.lit(0).alias("_n_rows"), F.lit(0).alias("_n_applied"),
+        F.lit(False).alias("_changed"),
+        F.lit(None).cast("struct<source_file:string,row_no:bigint>").alias("_last"),
     )
+    if rounds == 1:
+        return _fold_round(start, chunks, corrected, wording)
+    chunks = chunks.checkpoint(eager=True)
+    done: list[DataFrame] = []
+    for k in range(rounds):
+        out = _fold_round(start, chunks.where(F.col("chunk") == k), corrected, wording).checkpoint(eager=True)
+        done.append(out)
+        start = out.where(~F.col("final")).select(
+            *_CARRIED, F.col("end_text").alias("_start"), F.col("n_rows").alias("_n_rows"),
+            F.col("n_applied").alias("_n_applied"), F.col("changed").alias("_changed"),
+            F.col("last_applied").alias("_last"),
+        )
+    result = done[0]
+    for d in done[1:]:
+        result = result.unionByName(d)
+    return result
+
+
+def final_folds(folded: DataFrame) -> DataFrame:
+    """The per-record rows of a fold: running totals and document after the last chunk."""
+    return folded.where("final")
 
 
 def outcomes_from(folded: DataFrame, updates: DataFrame) -> DataFrame:
@@ -154,7 +260,7 @@ def outcomes_from(folded: DataFrame, updates: DataFrame) -> DataFrame:
 
 def new_snapshot(snapshot: DataFrame, folded: DataFrame, run_time: Column) -> DataFrame:
     """Changed records replaced whole (lock_version + 1); all others carried over."""
-    changed = folded.where("changed").select(
+    changed = final_folds(folded).where("changed").select(
         "uri", (F.col("lock_version") + 1).alias("_lv"), F.col("new_json").alias("_json")
     )
     j = snapshot.join(changed, "uri", "left")
@@ -179,8 +285,8 @@ def backups_for(updates: DataFrame, snapshot: DataFrame, run_id: str) -> DataFra
 
 def update_requests(folded: DataFrame) -> DataFrame:
     """One write request per changed record, naming the last row applied to it."""
-    last = F.element_at(F.filter(F.col("statuses"), lambda x: x["status"] != "invalid_record"), -1)
-    return folded.where("changed").select(
+    last = F.col("last_applied")
+    return final_folds(folded).where("changed").select(
         F.lit("update").alias("kind"), last["source_file"].alias("source_file"), last["row_no"].alias("row_no"),
         F.col("uri").alias("path"), F.col("new_json").alias("body"),
     )
