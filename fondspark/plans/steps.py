@@ -84,7 +84,7 @@ def merge_access_note(updates: DataFrame, snapshot: DataFrame, digital_object: D
 def changed_keys(before: Column, after: Column) -> Column:
     """Sorted top-level keys whose JSON values differ between two document maps."""
     keys = F.array_distinct(F.concat(F.map_keys(before), F.map_keys(after)))
-    differ = F.filter(keys, lambda k: ~F.to_json(before.getItem(k)).eqNullSafe(F.to_json(after.getItem(k))))
+    differ = F.filter(keys, lambda k: ~F.to_json(F.try_element_at(before, k)).eqNullSafe(F.to_json(F.try_element_at(after, k))))
     return F.array_sort(differ)
 
 
