@@ -29,7 +29,7 @@ from fondspark.plans import create as cr
 from fondspark.plans import jobs
 from fondspark.plans import steps
 from fondspark.plans.export import export_edit_sheet as export_sheet
-from fondspark.plans.export import export_frame, export_to_csv
+from fondspark.plans.export import export_collections, export_collections_to_csv, export_frame, export_to_csv
 from fondspark.plans.update import RunPaths, final_folds, fold_edits as fold, run_bulk_update
 from fondspark.session import new_output_dir
 from fondspark.sources.catalogue import Catalogue
@@ -81,6 +81,15 @@ def export_edit_sheet_corrected(spark: SparkSession, tables_dir: str) -> DataFra
     return sheet
 
 
+def export_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit sheets for all collections of the repository in one pass, one CSV folder per collection."""
+    cat = _cat(spark, tables_dir)
+    out = new_output_dir(spark, "export-collections")
+    sheets = export_collections(cat)
+    export_collections_to_csv(sheets, f"{out}/sheets")
+    return sheets
+
+
 def build_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.build_uris(_cat(spark, tables_dir).archival_object)
 

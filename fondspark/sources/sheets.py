@@ -170,24 +170,29 @@ def write_edit_sheet(
     columns: tuple[str, ...] = SHEET_COLUMNS,
     order_by: str | None = None,
     range_partitioned: bool = False,
+    partition_by: str | None = None,
 ) -> str:
     """Write sheet rows as CSV with a header; returns the encoding used.
 
     Output is a folder of CSV parts in row order (when ``order_by`` is given),
     written by many tasks.  With ``range_partitioned`` the rows are already
     range-partitioned by ``order_by`` (partition i before partition i+1), so
-    only a sort within each part is needed.  The encoding actually used is
-    recorded in ``_ENCODING`` next to the parts.
+    only a sort within each part is needed.  With ``partition_by`` each value
+    of that column gets its own sub-folder of parts, still in row order.  The
+    encoding actually used is recorded in ``_ENCODING`` next to the parts.
     """
     encoding = _normalise_encoding(encoding)
     cols = list(columns)
     used = "UTF-8" if unrepresentable(df, cols, encoding) else encoding
-    out = df.select(*cols)
-    if order_by is not None:
-        ordered = df.sortWithinPartitions(order_by) if range_partitioned else df.orderBy(order_by)
-        out = ordered.select(*cols)
+    keep = cols + ([partition_by] if partition_by else [])
+    order = ([partition_by] if partition_by else []) + ([order_by] if order_by else [])
+    out = df.select(*keep)
+    if order:
+        ordered = df.sortWithinPartitions(*order) if range_partitioned else df.orderBy(*order)
+        out = ordered.select(*keep)
+    writer = out.write.partitionBy(partition_by) if partition_by else out.write
     (
-        out.write.mode("overwrite")
+        writer.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
         .option("quote", '"')

@@ -35,3 +35,9 @@ def test_corrected_export_matches_sql(spark, tables_mid):
     df = ep.export_edit_sheet_corrected(spark, tables_mid)
     sql = load_sql("fondspark.plans", "export_edit_sheet_corrected")
     assert_same(spark_rows(df), duck_rows(tables_mid, sql, df.columns))
+
+
+def test_all_collections_export_matches_sql(spark, tables_mid):
+    df = ep.export_all_collections(spark, tables_mid)
+    sql = load_sql("fondspark.plans", "export_all_collections")
+    assert_same(spark_rows(df), duck_rows(tables_mid, sql, df.columns))
