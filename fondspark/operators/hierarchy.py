@@ -113,8 +113,11 @@ def series_ancestor(ao: DataFrame, enum: DataFrame) -> DataFrame:
         return done.unionByName(moved)
 
     final = _iterate(init, advance)
+    # Jumping round a cycle can come back to the object itself; the walk stops
+    # at that repeat instead, and the object is never its own candidate.
+    found = F.col("done") & ~F.col("series_id").eqNullSafe(F.col("id"))
     return final.select(
         "id",
-        F.when(F.col("done"), F.col("series_id")).alias("series_id"),
-        F.when(F.col("done"), F.col("series_component_id")).alias("series_component_id"),
+        F.when(found, F.col("series_id")).alias("series_id"),
+        F.when(found, F.col("series_component_id")).alias("series_component_id"),
     )
