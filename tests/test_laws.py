@@ -95,3 +95,78 @@ def test_restore_gives_back_records_before_the_run(spark, tables):
     assert {r.uri for r in restored} == set(before)
     for r in restored:
         assert r.json == before[r.uri] or parsed(r.json) == parsed(before[r.uri]), r.uri
+
+
+def test_dangling_digital_objects(spark, tables):
+    import re
+
+    pattern = re.compile(r"/repositories/(\d+)/digital_objects/(\d+)")
+    want = Counter()
+    for r in ep.lookup_digital_objects(spark, tables).where("NOT found").collect():
+        m = pattern.fullmatch(r.ref) if r.ref is not None else None
+        want[(r.uri, r.pos, r.ref, int(m.group(1)) if m else None, int(m.group(2)) if m else None)] += 1
+    got = Counter(tuple(r) for r in ep.dangling_digital_objects(spark, tables)
+                  .select("uri", "pos", "ref", "repo_id", "id").collect())
+    assert got == want
+
+
+def test_validate_create_parents(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    docs = {r.uri: parsed(r.json) for r in ep.refresh_record_snapshot_job(spark, tables).where("valid").collect()}
+    rows = Catalogue(spark, tables).edit_row.where("source_file LIKE '%create%'").collect()
+
+    def ref(doc, key):
+        v = doc.get(key)
+        return v.get("ref") if isinstance(v, dict) else None
+
+    want = Counter()
+    for r in rows:
+        doc = docs.get(r.archival_object_uri)
+        if doc is None:
+            want[(r.source_file, r.row_no, r.archival_object_uri, False, None, None, None)] += 1
+            continue
+        level = doc.get("level")
+        want[(r.source_file, r.row_no, r.archival_object_uri, True, level if isinstance(level, str) else None,
+              ref(doc, "resource") == r.resource and r.resource is not None,
+              ref(doc, "repository") == r.repository and r.repository is not None)] += 1
+    cols = ["source_file", "row_no", "parent_uri", "parent_found", "parent_level", "same_resource", "same_repository"]
+    got = Counter(tuple(r) for r in ep.validate_create_parents(spark, tables).select(*cols).collect())
+    assert got == want
+
+
+def last_day_of(end):
+    import calendar
+    import datetime as dt
+    import re
+
+    if end is None:
+        return None
+    try:
+        if re.fullmatch(r"\d{4}", end):
+            return dt.date(int(end), 12, 31)
+        if re.fullmatch(r"\d{4}-\d{2}", end):
+            y, m = int(end[:4]), int(end[5:])
+            return dt.date(y, m, calendar.monthrange(y, m)[1])
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", end):
+            return dt.date(int(end[:4]), int(end[5:7]), int(end[8:]))
+    except ValueError:
+        return None
+    return None
+
+
+def test_restriction_expiry(spark, tables):
+    import datetime as dt
+
+    notes: dict[int, list] = {}
+    for r in ep.restriction_index(spark, tables).collect():
+        notes.setdefault(r.note_id, []).append(r)
+    want = {}
+    for note_id, rs in notes.items():
+        rs.sort(key=lambda x: x.pos)
+        day = last_day_of(rs[0].end)
+        if day is not None and day < dt.date(2025, 1, 1):
+            want[note_id] = (rs[0].archival_object_id, rs[0].end, day, [x.restriction_type for x in rs])
+    got = {r.note_id: (r.archival_object_id, r.end, r.last_day, list(r.types))
+           for r in ep.restriction_expiry(spark, tables).collect()}
+    assert got == want
