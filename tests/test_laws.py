@@ -170,3 +170,90 @@ def test_restriction_expiry(spark, tables):
     got = {r.note_id: (r.archival_object_id, r.end, r.last_day, list(r.types))
            for r in ep.restriction_expiry(spark, tables).collect()}
     assert got == want
+
+
+# Code points with the Unicode White_Space property.
+WHITE_SPACE = set(
+    [chr(c) for c in range(0x09, 0x0E)] + ["\u0020", "\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)] + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
+def blank(v):
+    return v is None or v == ""
+
+
+def lint_row(r):
+    out = []
+    for c in SHEET_COLUMNS:
+        v = r[c]
+        if blank(v):
+            continue
+        if all(ch in WHITE_SPACE for ch in v):
+            out.append((c, "whitespace_only", v))
+        elif v[0] in WHITE_SPACE or v[-1] in WHITE_SPACE:
+            out.append((c, "padded", v))
+    flag = r["use_standard_access_note"]
+    if not blank(flag) and flag != "Y":
+        out.append(("use_standard_access_note", "flag_not_y", flag))
+    groups = {
+        "extent_1": ("extent_number_1", "extent_type_1", "extent_portion_1"),
+        "extent_2": ("extent_number_2", "extent_type_2", "extent_portion_2"),
+        "date": ("date_label", "date_type"),
+    }
+    for name, cells in groups.items():
+        filled = [not blank(r[c]) for c in cells]
+        if any(filled) and not all(filled):
+            out.append((name, "partial_group", None))
+    access = ("machine_actionable_restriction_type", "timebound_restriction_begin_date", "timebound_restriction_end_date")
+    if any(not blank(r[c]) for c in access) and blank(r["access_restrict"]) and flag != "Y":
+        out.append(("access", "ignored_access_cells", None))
+    return out
+
+
+def test_lint_edit_sheet(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    want = Counter()
+    for r in Catalogue(spark, tables).edit_row.collect():
+        for column, issue, value in lint_row(r):
+            want[(r.source_file, r.row_no, column, issue, value)] += 1
+    cols = ["source_file", "row_no", "column", "issue", "value"]
+    got = Counter(tuple(r) for r in ep.lint_edit_sheet(spark, tables).select(*cols).collect())
+    assert got == want
+
+
+def note_problem(raw: bytes):
+    try:
+        text = bytes(raw).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        doc = json.loads(text, parse_constant=no_constants)
+    except ValueError:
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_json"
+    if not isinstance(doc.get("type"), str):
+        return "no_type"
+    subs = doc.get("subnotes")
+    if doc.get("jsonmodel_type") == "note_multipart" and (not isinstance(subs, list) or not subs):
+        return "no_first_subnote"
+    return None
+
+
+def test_note_json_errors(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    want = Counter()
+    for r in Catalogue(spark, tables).note.select("id", "archival_object_id", "notes").collect():
+        problem = note_problem(r.notes)
+        if problem is not None:
+            want[(r.id, r.archival_object_id, problem)] += 1
+    got = Counter(tuple(r) for r in ep.note_json_errors(spark, tables)
+                  .select("id", "archival_object_id", "problem").collect())
+    assert got == want
