@@ -257,3 +257,78 @@ def test_note_json_errors(spark, tables):
     got = Counter(tuple(r) for r in ep.note_json_errors(spark, tables)
                   .select("id", "archival_object_id", "problem").collect())
     assert got == want
+
+
+def route(source_file):
+    if "create" in source_file:
+        return "create"
+    return "update" if "update" in source_file else "error"
+
+
+def test_backup_records(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    current = {r.uri: r for r in ep.refresh_record_snapshot_job(spark, tables).collect()}
+    targets = {r.archival_object_uri for r in Catalogue(spark, tables).edit_row.collect()
+               if route(r.source_file) == "update" and r.archival_object_uri in current}
+    want = Counter((u, u[1:].replace("/", "_") + ".json", current[u].lock_version, current[u].json) for u in targets)
+    got = Counter(tuple(r) for r in ep.backup_records(spark, tables)
+                  .select("uri", "backup_key", "lock_version", "json").collect())
+    assert got == want
+
+
+def test_update_outputs_agree(spark, tables):
+    current = {r.uri: r for r in ep.refresh_record_snapshot_job(spark, tables).collect()}
+    outcomes = ep.bulk_update(spark, tables).collect()
+    updated = {r.uri for r in outcomes if r.status == "updated"}
+    written = {r.uri: r for r in ep.write_updates(spark, tables).collect()}
+    assert set(written) == set(current)
+    for uri, r in written.items():
+        if uri in updated:
+            assert r.changed and r.lock_version == current[uri].lock_version + 1 and parsed(r.json) is not None
+        else:
+            assert not r.changed and r.lock_version == current[uri].lock_version and r.json == current[uri].json
+    last = {}
+    for r in outcomes:
+        if r.uri in updated and r.status in ("updated", "unchanged"):
+            last[r.uri] = max(last.get(r.uri, (r.source_file, r.row_no)), (r.source_file, r.row_no))
+    requests = ep.build_write_requests(spark, tables).collect()
+    upd = {r.path: r for r in requests if r.kind == "update"}
+    assert set(upd) == updated
+    for path, r in upd.items():
+        assert (r.source_file, r.row_no) == last[path] and parsed(r.body) == parsed(written[path].json)
+    created = {(r.source_file, r.row_no): r for r in ep.bulk_create(spark, tables).collect() if r.status == "created"}
+    made = {(r.source_file, r.row_no): r for r in requests if r.kind == "create"}
+    assert set(made) == set(created)
+    for key, r in made.items():
+        assert r.path.startswith("/repositories/") and r.path.endswith("/archival_objects")
+        assert parsed(r.body) == parsed(created[key].json)
+
+
+def summary(text):
+    doc = parsed(text)
+    if not isinstance(doc, dict):
+        return (False,) + (None,) * 8
+
+    def s(key):
+        v = doc.get(key)
+        return v if isinstance(v, str) else None
+
+    def n(key):
+        v = doc.get(key)
+        return len(v) if isinstance(v, list) else None
+
+    insts = doc.get("instances") if isinstance(doc.get("instances"), list) else None
+    refs = None
+    if insts is not None:
+        refs = sum(1 for i in insts if isinstance(i, dict) and isinstance(i.get("digital_object"), dict)
+                   and "ref" in i["digital_object"])
+    return (True, s("title"), s("component_id"), s("level"), n("extents"), n("dates"), n("notes"), n("instances"), refs)
+
+
+def test_read_records(spark, tables):
+    want = {r.uri: (r.lock_version,) + summary(r.json) for r in ep.refresh_record_snapshot_job(spark, tables).collect()}
+    cols = ["lock_version", "valid", "title", "component_id", "level", "n_extents", "n_dates", "n_notes",
+            "n_instances", "n_do_refs"]
+    got = {r.uri: tuple(r[c] for c in cols) for r in ep.read_records(spark, tables).collect()}
+    assert got == want
