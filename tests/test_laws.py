@@ -332,3 +332,55 @@ def test_read_records(spark, tables):
             "n_instances", "n_do_refs"]
     got = {r.uri: tuple(r[c] for c in cols) for r in ep.read_records(spark, tables).collect()}
     assert got == want
+
+
+def test_record_diff(spark, tables):
+    backups = {r.uri: r for r in ep.backup_records(spark, tables).collect()}
+    written = {r.uri: r for r in ep.write_updates(spark, tables).collect()}
+    accepted = Counter(r.uri for r in ep.bulk_update(spark, tables).collect() if r.status in ("updated", "unchanged"))
+    want = {}
+    for uri, b in backups.items():
+        before, after = parsed(b.json), parsed(written[uri].json)
+        if before == after:
+            continue
+        bm = before if isinstance(before, dict) else {}
+        am = after if isinstance(after, dict) else {}
+        keys = sorted(k for k in set(bm) | set(am) if k not in bm or k not in am or bm[k] != am[k])
+        want[uri] = (b.lock_version, written[uri].lock_version, accepted[uri], keys)
+    got = {r.uri: (r.before_version, r.after_version, r.n_rows, list(r.changed_keys))
+           for r in ep.record_diff(spark, tables).collect()}
+    assert got == want
+
+
+def test_quarantine_follows_outcomes(spark, tables):
+    outcomes = {(r.source_file, r.row_no): r for r in ep.bulk_update(spark, tables).collect()}
+    rows = ep.quarantine_edits(spark, tables).collect()
+    assert len(rows) == len(outcomes) == len({(r.source_file, r.row_no) for r in rows})
+    for r in rows:
+        o = outcomes[(r.source_file, r.row_no)]
+        category = o.status if o.status in ("not_found", "invalid_record") else "ok"
+        assert (r.uri, r.category, r.accepted) == (o.uri, category, category == "ok")
+        assert (r.reason is None) == (category == "ok")
+
+
+def test_write_creates(spark, tables):
+    import re
+
+    current = {r.uri: r for r in ep.refresh_record_snapshot_job(spark, tables).collect()}
+    created = {(r.source_file, r.row_no): r for r in ep.bulk_create(spark, tables).collect() if r.status == "created"}
+    from fondspark.sources.catalogue import Catalogue
+
+    cells = {(r.source_file, r.row_no): r.repository for r in Catalogue(spark, tables).edit_row.collect()}
+    rows = ep.write_creates(spark, tables).collect()
+    assert len(rows) == len({r.uri for r in rows}) == len(current) + len(created)
+    new = [r for r in rows if r.source_file is not None]
+    assert {(r.source_file, r.row_no) for r in new} == set(created)
+    for r in rows:
+        if r.source_file is None:
+            old = current[r.uri]
+            assert (r.lock_version, r.json) == (old.lock_version, old.json)
+            continue
+        assert r.uri not in current and r.lock_version == 0
+        assert re.fullmatch(r"/repositories/\d+/archival_objects/\d+", r.uri)
+        assert parsed(r.json) == parsed(created[(r.source_file, r.row_no)].json)
+        assert r.uri.split("/")[2] == re.search(r"\d+", cells[(r.source_file, r.row_no)]).group(0)
