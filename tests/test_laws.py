@@ -384,3 +384,40 @@ def test_write_creates(spark, tables):
         assert re.fullmatch(r"/repositories/\d+/archival_objects/\d+", r.uri)
         assert parsed(r.json) == parsed(created[(r.source_file, r.row_no)].json)
         assert r.uri.split("/")[2] == re.search(r"\d+", cells[(r.source_file, r.row_no)]).group(0)
+
+
+def test_run_edit_sheets_follows_each_job(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    inputs = Catalogue(spark, tables).edit_row.select("source_file", "row_no", "archival_object_uri").collect()
+    updates = {(r.source_file, r.row_no): r.status for r in ep.bulk_update(spark, tables).collect()}
+    creates = {(r.source_file, r.row_no): r.status for r in ep.bulk_create(spark, tables).collect()}
+    out = ep.run_edit_sheets(spark, tables).collect()
+    assert len(out) == len(inputs)
+    got = {(r.source_file, r.row_no): (r.mode, r.uri, r.status) for r in out}
+    for r in inputs:
+        key, mode = (r.source_file, r.row_no), route(r.source_file)
+        status = {"update": updates.get(key), "create": creates.get(key), "error": "error"}[mode]
+        assert got[key] == (mode, r.archival_object_uri, status), key
+
+
+def test_replay_takes_rows_with_only_deadlocks(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    cat = Catalogue(spark, tables)
+    deadlock, success = set(), set()
+    for r in cat.write_response.select("source_file", "row_no", "body").collect():
+        body = parsed(r.body)
+        if not isinstance(body, dict):
+            continue
+        err = body.get("error")
+        first = err.get("db_error") if isinstance(err, dict) else None
+        first = first[0] if isinstance(first, list) and first else None
+        if isinstance(first, str) and "Deadlock found" in first:
+            deadlock.add((r.source_file, r.row_no))
+        if body.get("status") in ("Updated", "Created"):
+            success.add((r.source_file, r.row_no))
+    updates = {(r.source_file, r.row_no) for r in cat.edit_row.collect() if route(r.source_file) == "update"}
+    want = (deadlock - success) & updates
+    got = [(r.source_file, r.row_no) for r in ep.replay_deadlocked_edits(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
