@@ -421,3 +421,35 @@ def test_replay_takes_rows_with_only_deadlocks(spark, tables):
     want = (deadlock - success) & updates
     got = [(r.source_file, r.row_no) for r in ep.replay_deadlocked_edits(spark, tables).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_blank_multivalued(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    cat = Catalogue(spark, tables)
+    n_dates = Counter(r.archival_object_id for r in cat.object_date.select("archival_object_id").collect())
+    flags = {"is_scope": Counter(), "is_process": Counter(), "is_finding_aid": Counter(), "is_access": Counter(),
+             "is_arrangement": Counter()}
+    for r in ep.classify_notes(spark, tables).collect():
+        for f, c in flags.items():
+            if r[f]:
+                c[r.archival_object_id] += 1
+    cells = {
+        "is_scope": ["scope_content"], "is_process": ["process_info"], "is_finding_aid": ["other_find_aid"],
+        "is_arrangement": ["arrangement"],
+        "is_access": ["access_restrict", "machine_actionable_restriction_type", "timebound_restriction_begin_date",
+                      "timebound_restriction_end_date"],
+    }
+    dates = ["date_expression", "date_begin", "date_end", "date_type", "date_label"]
+    columns = dates + [c for f in cells.values() for c in f]
+    want = {}
+    for r in ep.export_edit_sheet(spark, tables).collect():
+        oid = int(r.archival_object_uri.rsplit("/", 1)[1])
+        blanked = set(dates) if n_dates[oid] >= 2 else set()
+        for f, cs in cells.items():
+            if flags[f][oid] >= 2:
+                blanked |= set(cs)
+        want[r.archival_object_uri] = (bool(blanked),) + tuple("" if c in blanked else r[c] for c in columns)
+    got = {r.archival_object_uri: (r.blanked,) + tuple(r[c] for c in columns)
+           for r in ep.blank_multivalued(spark, tables).collect()}
+    assert got == want
