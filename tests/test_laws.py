@@ -453,3 +453,29 @@ def test_blank_multivalued(spark, tables):
     got = {r.archival_object_uri: (r.blanked,) + tuple(r[c] for c in columns)
            for r in ep.blank_multivalued(spark, tables).collect()}
     assert got == want
+
+
+def test_note_length_quantiles(spark, tables):
+    from fondspark.sources.catalogue import Catalogue
+
+    types = {}
+    for r in Catalogue(spark, tables).note.select("id", "notes").collect():
+        try:
+            doc = json.loads(bytes(r.notes).decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("type"), str):
+            types[r.id] = doc["type"]
+    lengths: dict[str, list] = {}
+    for r in ep.classify_notes(spark, tables).where("content IS NOT NULL").collect():
+        if r.id in types:
+            lengths.setdefault(types[r.id], []).append(len(r.content))
+    got = {r.note_type: r for r in ep.note_length_quantiles(spark, tables).collect()}
+    assert set(got) == set(lengths)
+    for t, ls in lengths.items():
+        ls.sort()
+        n, r = len(ls), got[t]
+        assert r.n == n and r.p50 <= r.p90 <= r.p99
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i for i, x in enumerate(ls) if x == v]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1, (t, q, v)
