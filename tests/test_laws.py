@@ -479,3 +479,38 @@ def test_note_length_quantiles(spark, tables):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i for i, x in enumerate(ls) if x == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1, (t, q, v)
+
+
+def flat_row(uri, doc):
+    def ref(key):
+        v = doc.get(key)
+        return v.get("ref") if isinstance(v, dict) else None
+
+    dates = doc.get("dates") if isinstance(doc.get("dates"), list) else []
+    cells = {"archival_object_uri": uri, "repository": ref("repository"), "resource": ref("resource"),
+             "title": doc.get("title")}
+    for cell, key in (("date_expression", "expression"), ("date_begin", "begin"), ("date_end", "end"),
+                      ("date_type", "date_type"), ("date_label", "label")):
+        values = sorted({d.get(key) if d.get(key) is not None else "" for d in dates})
+        cells[cell] = "; ".join(values) if dates else None
+    extents = doc.get("extents") if isinstance(doc.get("extents"), list) else []
+    for k in (1, 2):
+        e = extents[k - 1] if len(extents) >= k else {}
+        for cell, key in (("extent_number", "number"), ("extent_type", "extent_type"),
+                          ("extent_portion", "portion"), ("extent_container_summary", "container_summary")):
+            cells[f"{cell}_{k}"] = e.get(key)
+    return cells
+
+
+def test_flatten_records_rows_dates_and_extents(spark, tables):
+    want = {}
+    for r in ep.refresh_record_snapshot_job(spark, tables).collect():
+        doc = parsed(r.json)
+        level = doc.get("level") if isinstance(doc, dict) else None
+        if isinstance(level, str) and "file" in level.lower():
+            want[r.uri] = flat_row(r.uri, doc)
+    cols = list(next(iter(want.values())).keys()) if want else ["archival_object_uri"]
+    got = {r.archival_object_uri: {c: r[c] for c in cols} for r in ep.flatten_records(spark, tables).collect()}
+    assert set(got) == set(want)
+    for uri, cells in want.items():
+        assert got[uri] == cells, uri
