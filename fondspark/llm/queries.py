@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondspark.llm.bpe import encode_documents
+from fondspark.llm.forest import nearest_neighbours
 from fondspark.llm.mixing import mix_sources
+from fondspark.llm.neardup import near_duplicates
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
+from fondspark.llm.topk import exact_top_k
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +53,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stand in an earlier one, and where those were."""
     return remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and which one of each class to keep."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest rows of every twentieth embedding."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def embedding_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest quantised inner products of every twentieth embedding, exactly."""
+    return exact_top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
