@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondspark.llm.bpe import encode_documents
 from fondspark.llm.forest import nearest_neighbours
+from fondspark.llm.language import identify_languages
 from fondspark.llm.mixing import mix_sources
 from fondspark.llm.neardup import near_duplicates
+from fondspark.llm.ngrams import score_documents
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
 from fondspark.llm.topk import exact_top_k
@@ -68,3 +70,20 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest quantised inner products of every twentieth embedding, exactly."""
     return exact_top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def id_remainder(divisor: int) -> Column:
+    """The CRC-32 of the document's id as text, modulo ``divisor``: deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model learned from six sevenths of them."""
+    return score_documents(table(spark, folder, "documents"), id_remainder(7) == 2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    held_out = id_remainder(3) == 1
+    found = identify_languages(table(spark, folder, "documents"), ~held_out, vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

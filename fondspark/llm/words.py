@@ -55,11 +55,19 @@ class Words:
     _sums: np.ndarray
     _inverse: np.ndarray
 
+    @staticmethod
+    def of_bytes(data: np.ndarray) -> Words:
+        """One text that isn't an Arrow array."""
+        return _words(0, np.array([0, len(data)]), data, False)
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the bytes from each start to each end, the same wherever they stand."""
+        value = (self._sums[end] - self._sums[start]) * self._inverse[start]
+        return mix(value + (end - start).astype(np.uint64))
+
     def hashes(self, prefix: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``prefix`` bytes."""
-        end = self.end if prefix is None else np.minimum(self.end, self.start + prefix)
-        value = (self._sums[end] - self._sums[self.start]) * self._inverse[self.start]
-        return mix(value + (end - self.start).astype(np.uint64))
+        return self.spans(self.start, self.end if prefix is None else np.minimum(self.end, self.start + prefix))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
