@@ -189,12 +189,13 @@ _READY: dict[str, WordScores] = {}
 def identify_languages(docs: DataFrame, learn_from: Column, model_path: str) -> DataFrame:
     """The language of every whole text, learned from text and lang of the rows where ``learn_from`` holds.
 
-    Returns doc_id, lang_pred and score, the probability of that language among those learned.  A text that is null
+    Returns doc_id, text_hash, lang_pred and score, the probability of that language among those learned.  A text that is null
     or has no letter is ``und`` with score 0, and so is every text if there is nothing to learn from.  Ties go to the
     first language by name.  Repeated rows each get a row.
     """
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    texts = docs.select(F.col("doc_id").cast("long"), "text", "lang", letters.alias("letters"), learn_from.alias("learn"))
+    hashed = F.xxhash64("text").alias("text_hash")
+    texts = docs.select(F.col("doc_id").cast("long"), hashed, "text", "lang", letters.alias("letters"), learn_from.alias("learn"))
     pieces = Pieces.of(model_path)
     languages, chance = learn_pieces(texts.where("learn and letters and lang is not null"), pieces)
     model, name = docs.sparkSession.sparkContext.broadcast((pieces, chance)), uuid.uuid4().hex
@@ -205,21 +206,22 @@ def identify_languages(docs: DataFrame, learn_from: Column, model_path: str) ->
             _READY[name] = WordScores(*model.value)
         words_of = _READY[name]
         for batch in batches:
-            for words in word_slices(batch.column(1)):
+            for words in word_slices(batch.column(2)):
                 place, scores = words_of.of(words)
                 total = np.stack([np.bincount(words.row, s[place], minlength=words.rows) for s in scores.T], axis=1)
                 best = total.argmax(axis=1) if len(languages) else np.zeros(words.rows, dtype=int)
                 share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if len(languages) else best
-                told = batch.column(2).slice(words.first_row, words.rows).to_numpy(zero_copy_only=False) & bool(languages)
+                told = batch.column(3).slice(words.first_row, words.rows).to_numpy(zero_copy_only=False) & bool(languages)
                 names = np.array([*languages, UNKNOWN], dtype=object)[np.where(told, best, len(languages))]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(words.first_row, words.rows),
+                        batch.column(1).slice(words.first_row, words.rows),
                         pa.array(names, pa.string()),
                         pa.array(np.where(told, share, 0.0).astype(float)),
                     ],
-                    names=["doc_id", "lang_pred", "score"],
+                    names=["doc_id", "text_hash", "lang_pred", "score"],
                 )
 
-    lowered = texts.select("doc_id", F.lower("text").alias("text"), "letters")
-    return lowered.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    lowered = texts.select("doc_id", "text_hash", F.lower("text").alias("text"), "letters")
+    return lowered.mapInArrow(identify, "doc_id long, text_hash long, lang_pred string, score double")

@@ -145,12 +145,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of every document.
 
     Documents are linked if they share at least 0.8 of their distinct five-word shingles, case apart; classes are what
-    links connect.  Returns doc_id, text_hash, class_id (the smallest doc_id of the class) and kept: true for one row
+    links connect.  Returns doc_id, class_id (the smallest doc_id of the class) and kept: true for one row
     of each class.  Texts with the same words are always in one class, and so are all empty texts; a null text has a
-    class of its own.  Rows equal in id and text stand for one document and give one row.  Other columns of ``docs``
+    class of its own.  Rows with one id and the same words give one row.  Other columns of ``docs``
     are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"), F.xxhash64("text").alias("text_hash"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     banded = texts.where("text is not null").select("doc_id", "text").mapInArrow(
         _bands, "doc_id long, words_hash long, bands array<long>"
     )

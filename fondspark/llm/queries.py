@@ -16,6 +16,7 @@ from fondspark.llm.ngrams import score_documents
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
 from fondspark.llm.topk import exact_top_k
+from fondspark.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +88,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(3) == 1
     found = identify_languages(table(spark, folder, "documents"), ~held_out, vocabulary("piece_bpe_32k.model"))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of them."""
+    held_out = id_remainder(3) == 1
+    scores = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
