@@ -42,6 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that stand in an earlier document; a document of which nothing is left goes."""
     cut = remove_repeats(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return cut.where((F.size("removed") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
