@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
     sets = staged(sets.mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
 
-    classes, turn = staged(copies.select(F.col("copy_of").alias("doc_id"), F.col("copy_of").alias("class_id")), "classes"), 0
+    # Only documents that share a band can join another's class.
+    classes, turn = staged(wanted.select(F.col("id").alias("doc_id"), F.col("id").alias("class_id")), "classes"), 0
     while True:
         links = staged(_links(members, classes, sets, turn), "links")
         if links.isEmpty():
@@ -174,7 +175,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         classes, turn = merge_classes(classes, links), turn + 1
 
     named = banded.select("doc_id", "words_hash").join(copies, "words_hash").select("doc_id", "words_hash", "copy_of")
-    named = named.join(classes.withColumnRenamed("doc_id", "_id"), F.col("copy_of") == F.col("_id"))
+    named = named.join(classes.withColumnRenamed("doc_id", "_id"), F.col("copy_of") == F.col("_id"), "left")
+    named = named.withColumn("class_id", F.coalesce("class_id", "copy_of"))
     nulls = texts.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return named.select("doc_id", "class_id").unionByName(nulls).distinct().withColumn(
         "kept", F.col("doc_id") == F.col("class_id")
