@@ -95,7 +95,7 @@ def mix_sources(
     ranked = (
         sized.join(wanted, same)
         .drop("_source", "_class", "size_class")
-        .withColumn("order", F.when(F.col("chance") > 1e-9, 1 / (1 + F.exp(-odds))).otherwise(1.0))
+        .withColumn("order", F.when(F.col("chance") > 1e-9, 1 / (1 + F.exp(-odds))).otherwise(uniform))
         .withColumn("_drawn_size", F.when(F.col("chance") > 1e-9, F.col("size")).otherwise(0))
     )
     summed = running_total(ranked, ["source"], "order", ["doc_id", "text_hash"], "_drawn_size", "drawn")
