@@ -424,7 +424,9 @@ def bulk_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _cat(spark, tables_dir)
     created = cr.bulk_create(_creates(cat), cat.record_json)
-    return cr.snapshot_with_creates(_snapshot(cat), created)
+    out = f"{new_output_dir(spark, 'created')}/snapshot"
+    cr.snapshot_with_creates(_snapshot(cat), created).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def build_write_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ def restriction_types_list(v: Column) -> Column:
 
 
 def variant_text(x: Column) -> Column:
-    """Text of a JSON scalar: the string itself, or the JSON spelling of any other value."""
-    return F.coalesce(jsonv.as_string(x), F.to_json(x))
+    """Text of a JSON value: the string itself, NULL for null, else its JSON spelling."""
+    return F.coalesce(jsonv.as_string(x), F.when(~F.coalesce(jsonv.kind(x) == "VOID", F.lit(False)), F.to_json(x)))
 
 
 def restriction_types_text(v: Column) -> Column:

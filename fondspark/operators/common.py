@@ -7,34 +7,17 @@ from pyspark.sql import functions as F
 
 from fondspark.session import work_dir
 
-# Largest table the jobs broadcast without a shuffle.  The controlled
-# vocabulary is fixed in size; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check is one bounded count (``limit(max_rows + 1)``), remembered per
-    logical plan so repeated lookups of the same table cost one job.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
-
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows over all task slots before CPU-heavy per-row work.
 
     Adaptive execution sizes partitions by bytes, which puts a small but
-    expensive input (documents being merged) into one task; a fixed count of
-    twice the default parallelism keeps every core busy.
+    expensive input (documents being merged) into one task.  The count is at
+    least twice the task slots, and follows ``spark.sql.shuffle.partitions``, which
+    is set to the size of the data.
     """
-    n = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    spark = df.sparkSession
+    n = max(2, spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)
 
 

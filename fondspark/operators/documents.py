@@ -47,7 +47,9 @@ def assemble_records(tables: dict[str, DataFrame]) -> DataFrame:
         ("jsonmodel_type", _v(F.lit("extent"))), ("number", _v(F.col("number"))), ("extent_type", _v(F.col("_t"))),
         ("portion", _v(F.col("_p"))), ("container_summary", _v(F.col("container_summary"))),
     ])
-    note_obj = F.coalesce(nf.parsed(F.col("notes")), F.parse_json(F.lit("null")))
+    # Unreadable notes are left out: a null in their place would make later edits of the record fail.
+    notes = tables["note"].where(nf.parsed(F.col("notes")).isNotNull())
+    note_obj = nf.parsed(F.col("notes"))
     dobj = tables["digital_object"].select(F.col("id").alias("_did"), F.col("repo_id").alias("_drepo"))
     inst = tables["object_instance"].join(dobj, F.col("digital_object_id") == F.col("_did"), "left")
     do_ref = F.when(F.col("digital_object_id").isNotNull(), jsonv.build_object([
@@ -58,7 +60,7 @@ def assemble_records(tables: dict[str, DataFrame]) -> DataFrame:
     ])
     parts = [
         _ordered(dates, date_obj, "_dates"), _ordered(extents, ext_obj, "_extents"),
-        _ordered(tables["note"], note_obj, "_notes"), _ordered(inst, inst_obj, "_instances"),
+        _ordered(notes, note_obj, "_notes"), _ordered(inst, inst_obj, "_instances"),
     ]
     j = ao
     for p in parts:

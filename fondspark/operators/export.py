@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fondspark.functions import notes as nf
 from fondspark.functions.uris import object_uri, repository_uri, resource_uri
-from fondspark.operators.common import broadcast_if_small, distinct_concat, global_rank, ordered_concat
+from fondspark.operators.common import distinct_concat, global_rank, ordered_concat
 
 DEFAULT_REPOSITORY = 12
 DEFAULT_COLLECTION = "MS 343"
@@ -27,7 +27,7 @@ def _contains_ignore_case(col: Column, needle: str) -> Column:
 
 def vocabulary(enum: DataFrame) -> DataFrame:
     """The controlled vocabulary as a broadcastable ``(id, value, enumeration)`` table."""
-    return broadcast_if_small(enum.select("id", "value", "enumeration"))
+    return enum.select("id", "value", "enumeration")
 
 
 def decode(df: DataFrame, enum: DataFrame, id_col: str, out_col: str) -> DataFrame:

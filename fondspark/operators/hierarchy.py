@@ -17,20 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondspark.operators.common import broadcast_if_small
 from fondspark.session import work_dir
 
-MAX_ROUNDS = 64
-
 
 def _iterate(state: DataFrame, advance) -> DataFrame:
     """Run ``advance`` until no unfinished row finishes in a round."""
     work_dir(state.sparkSession)
     state = state.checkpoint(eager=True)
     pending = state.where(~F.col("done")).count()
-    for _ in range(MAX_ROUNDS):
-        if pending == 0:
-            break
+    while pending:
         state = advance(state).checkpoint(eager=True)
         now = state.where(~F.col("done")).count()
         if now == pending:
@@ -81,7 +76,7 @@ def hierarchy_paths(ao: DataFrame) -> DataFrame:
 
 def series_ancestor(ao: DataFrame, enum: DataFrame) -> DataFrame:
     """The nearest ancestor (not the object itself) whose level is exactly 'series'."""
-    series = broadcast_if_small(enum.where(F.col("value") == "series").select(F.col("id").alias("_sid")))
+    series = enum.where(F.col("value") == "series").select(F.col("id").alias("_sid"))
     marked = ao.join(series, ao["level_id"] == series["_sid"], "left").select(
         "id", "parent_id", "component_id", F.col("_sid").isNotNull().alias("is_series")
     )

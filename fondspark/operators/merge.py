@@ -236,6 +236,14 @@ def _note_failures(items: Column, matches: Column, matched_ok: Column) -> tuple[
     return fail, reason
 
 
+def _has_text(notes: Column, text: Column) -> Column:
+    """Whether one of the notes already has ``text`` as its first content."""
+    content = "$.subnotes[0].content"
+    return F.exists(
+        notes, lambda n: F.coalesce(jsonv.as_string(F.try_variant_get(n, content, "variant")) == text, F.lit(False))
+    )
+
+
 def upsert_note(s: Column, note_type: str, text: Column, applies: Column, corrected: bool = False) -> Column:
     """Create the note, edit the only one of its type, or append beside several."""
 
@@ -250,11 +258,7 @@ def upsert_note(s: Column, note_type: str, text: Column, applies: Column, correc
         appended = F.concat(items, F.array(new_note(note_type, text)))
         merged = F.when(matches == 1, edited).otherwise(appended)
         if corrected:
-            present = F.exists(
-                F.filter(items, is_match),
-                lambda n: F.coalesce(jsonv.as_string(F.try_variant_get(n, "$.subnotes[0].content", "variant")) == text, F.lit(False)),
-            )
-            merged = F.when((matches >= 2) & present, items).otherwise(merged)
+            merged = F.when((matches >= 2) & _has_text(F.filter(items, is_match), text), items).otherwise(merged)
         new_doc = jsonv.with_keys(s["doc"], {"notes": jsonv.array_variant(merged)})
         active = s["ok"] & F.coalesce(applies, F.lit(False))
         return (
@@ -358,6 +362,8 @@ def access_step(s: Column, e: Column, request_title: Column, corrected: bool = F
         edited = F.transform(items, lambda n: F.when(is_match(n), edit_one(n)).otherwise(n))
         appended = F.concat(items, F.array(new_note("accessrestrict", text, new_rights)))
         merged = F.when(matches == 1, edited).otherwise(appended)
+        if corrected:
+            merged = F.when((matches >= 2) & _has_text(F.filter(items, is_match), text), items).otherwise(merged)
         new_doc = jsonv.with_keys(s["doc"], {"notes": jsonv.array_variant(merged)})
         active = s["ok"] & (mode != "none")
         return (

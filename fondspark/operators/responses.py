@@ -71,8 +71,8 @@ def deadlocked_only(updates: DataFrame, write_response: DataFrame) -> DataFrame:
 
 
 def reject_stale(updates: DataFrame, record_json: DataFrame, read_time: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Rows whose record has a newer version than the one read at ``read_time``."""
-    rt = F.to_timestamp(F.lit(read_time))
+    """Rows whose record has a newer version than the one read at ``read_time`` (UTC)."""
+    rt = F.to_timestamp(F.lit(f"{read_time}+00:00"))
     versions = record_json.groupBy("uri").agg(
         F.max(F.when(F.col("system_mtime") <= rt, F.col("lock_version"))).alias("read_version"),
         F.max("lock_version").alias("current_version"),

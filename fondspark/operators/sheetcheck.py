@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fondspark import SHEET_COLUMNS
 from fondspark.functions.cells import is_blank, not_blank
-from fondspark.operators.common import broadcast_if_small
 
 _WS = r"\p{IsWhite_Space}"
 
@@ -87,7 +86,7 @@ def validate_edit_sheet(edit_row: DataFrame, enum: DataFrame) -> DataFrame:
     cells = cells_long(edit_row, list(VOCABULARY_CELLS)).where(not_blank(F.col("value")))
     mapping = F.create_map(*[x for kv in VOCABULARY_CELLS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     cells = cells.withColumn("_voc", F.try_element_at(mapping, F.col("column")))
-    voc = broadcast_if_small(enum.select(F.col("enumeration").alias("_voc"), F.col("value").alias("_val")).distinct())
+    voc = enum.select(F.col("enumeration").alias("_voc"), F.col("value").alias("_val")).distinct()
     bad = cells.join(voc, (cells["_voc"] == voc["_voc"]) & (cells["value"] == voc["_val"]), "left_anti")
     return bad.select("source_file", "row_no", "column", "value")
 

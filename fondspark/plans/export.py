@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fondspark import SHEET_COLUMNS
 from fondspark.functions.uris import object_uri, repository_uri, resource_uri
 from fondspark.operators import export as ex
-from fondspark.operators.common import broadcast_if_small, global_rank
+from fondspark.operators.common import global_rank
 from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.sheets import DEFAULT_ENCODING, write_edit_sheet
 
@@ -86,7 +86,7 @@ def export_frame(
         ranked = global_rank(projected, sheet_row_order(), "sheet_row")
         return ranked.select("sheet_row", *SHEET_COLUMNS, *COUNT_COLUMNS)
     ranked = global_rank(projected, [F.col("collection_id").asc(), *sheet_row_order()], "_rank")
-    first = broadcast_if_small(ranked.groupBy("collection_id").agg(F.min("_rank").alias("_first")))
+    first = ranked.groupBy("collection_id").agg(F.min("_rank").alias("_first"))
     numbered = ranked.join(first, "collection_id").withColumn("sheet_row", F.col("_rank") - F.col("_first"))
     return numbered.select("collection_id", "collection", "sheet_row", *SHEET_COLUMNS, *COUNT_COLUMNS)
 

@@ -24,7 +24,7 @@ def paired(updates: DataFrame, snapshot: DataFrame, valid_only: bool = True) ->
         snap = snap.where("valid")
     j = updates.join(snap, updates["archival_object_uri"] == snap["_uri"])
     out = j.select(F.col("archival_object_uri").alias("uri"), F.col("_json").alias("json"), edit_struct().alias("e"))
-    return spread(out, "uri")
+    return spread(out, "e.source_file", "e.row_no")
 
 
 def _with_titles(pairs: DataFrame, snapshot: DataFrame, digital_object: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fondspark.functions import jsonv
 from fondspark.functions.uris import backup_key
 from fondspark.operators import merge as mg
-from fondspark.operators.common import broadcast_if_small, global_rank, spread
+from fondspark.operators.common import global_rank, spread
 from fondspark.operators.digital import request_title
 from fondspark.operators.edits import edit_struct, rows_for
 from fondspark.session import path_exists, read_text_file, write_text_file
@@ -135,7 +135,7 @@ def edit_chunks(updates: DataFrame, chunk_rows: int = FOLD_CHUNK_ROWS) -> tuple[
         return whole, 1
     hot = counts.where(F.col("_n") > chunk_rows).select(
         "uri", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int").alias("n_chunks"))
-    hot_b = broadcast_if_small(hot)
+    hot_b = hot
     cold = (
         keyed.join(hot_b, "uri", "left_anti").groupBy("uri")
         .agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
@@ -143,7 +143,7 @@ def edit_chunks(updates: DataFrame, chunk_rows: int = FOLD_CHUNK_ROWS) -> tuple[
     )
     rows = keyed.join(hot_b, "uri").select("uri", "n_chunks", edit_struct().alias("e"))
     ranked = global_rank(rows, [F.col("uri"), F.col("e.source_file"), F.col("e.row_no")], "_rank")
-    first = broadcast_if_small(ranked.groupBy("uri").agg(F.min("_rank").alias("_first")))
+    first = ranked.groupBy("uri").agg(F.min("_rank").alias("_first"))
     chunked = (
         ranked.join(first, "uri")
         .withColumn("chunk", F.floor((F.col("_rank") - F.col("_first")) / F.lit(chunk_rows)).cast("int"))
@@ -399,7 +399,9 @@ def run_bulk_update(
 
     def backups() -> None:
         targeted = spark.read.parquet(paths.read)
-        (backups_for(upd, targeted, run_id).write.mode("overwrite").partitionBy("run_id").parquet(paths.backups))
+        # Each run has its own folder, so a later run never touches the backups of an earlier one.
+        own = f"{paths.backups}/run_id={run_id}"
+        backups_for(upd, targeted, run_id).drop("run_id").write.mode("overwrite").parquet(own)
 
     def fold() -> None:
         targeted = spark.read.parquet(paths.read)
@@ -407,7 +409,7 @@ def run_bulk_update(
 
     def snap() -> None:
         folded = spark.read.parquet(paths.folded)
-        run_time = F.to_timestamp(F.lit(started))
+        run_time = F.to_timestamp(F.lit(f"{started}+00:00"))
         new_snapshot(snapshot, folded, run_time).write.mode("overwrite").parquet(paths.snapshot)
 
     def outcomes() -> None:

@@ -102,8 +102,16 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text_file`, or None."""
+    """Read a small text file written by :func:`write_text_file`, or None.
+
+    It is opened directly, since Spark's readers skip names that start with an underscore.
+    """
     if not path_exists(spark, path):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -13,9 +13,11 @@ requested encoding, so that nothing is silently replaced.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from fondspark import SHEET_COLUMNS
 from fondspark.session import new_output_dir, read_text_file, write_text_file
@@ -76,6 +78,11 @@ def _split_header(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
+def decoded_name(file_col):
+    """A file URI with its escapes undone, so that names with spaces read as they are."""
+    return F.url_decode(F.replace(file_col, F.lit("+"), F.lit("%2B")))
+
+
 def relative_to(file_col, root: str):
     """A file URI as a path relative to ``root`` (unchanged when outside it)."""
     import re
@@ -83,6 +90,7 @@ def relative_to(file_col, root: str):
     tail = root.rstrip("/")
     tail = tail.split(":", 1)[1] if tail.startswith("file:") else tail
     tail = "/" + tail.lstrip("/")
+    file_col = decoded_name(file_col)
     rel = F.regexp_extract(file_col, r"^(?:file:)?/*" + re.escape(tail.lstrip("/")) + r"/(.*)$", 1)
     return F.when(rel != "", rel).otherwise(file_col)
 
@@ -124,8 +132,8 @@ def read_edit_sheet(
             seen[n] = k + 1
             fields.append(StructField(n if k == 0 else f"{n}__dup{k}", StringType(), True))
         schema = StructType(fields + [StructField(_CORRUPT, StringType(), True)])
-        df = _csv_reader(spark, encoding).schema(schema).csv(g["files"])
-        name = F.input_file_name() if source_root is None else relative_to(F.input_file_name(), source_root)
+        df = _csv_reader(spark, encoding).schema(schema).csv([unquote(f) for f in g["files"]])
+        name = decoded_name(F.input_file_name()) if source_root is None else relative_to(F.input_file_name(), source_root)
         parts.append(
             df.select(
                 name.alias("source_file"),
@@ -136,7 +144,7 @@ def read_edit_sheet(
         )
     if not parts:
         schema = StructType(
-            [StructField("source_file", StringType()), StructField("row_no", StringType())]
+            [StructField("source_file", StringType()), StructField("row_no", LongType()), StructField("malformed", BooleanType())]
             + [StructField(c, StringType()) for c in SHEET_COLUMNS]
         )
         return spark.createDataFrame([], schema)

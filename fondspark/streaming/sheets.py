@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fondspark import SHEET_COLUMNS
 from fondspark.plans.update import run_bulk_update
 from fondspark.session import path_exists, read_text_file, write_text_file
-from fondspark.sources.sheets import DEFAULT_ENCODING
+from fondspark.sources.sheets import DEFAULT_ENCODING, decoded_name
 
 SHEET_FILE_SCHEMA = StructType([StructField(c, StringType(), True) for c in SHEET_COLUMNS])
 CURRENT_POINTER = "_CURRENT_SNAPSHOT"
@@ -36,6 +36,7 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, initial_snapshot: s
     stream = (
         spark.readStream.schema(SHEET_FILE_SCHEMA)
         .option("header", "true").option("multiLine", "true").option("escape", '"').option("encoding", encoding)
+        .option("enforceSchema", "false")  # a file with other or reordered headers stops the stream, not the wrong cells
         .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
         .csv(root)
         .select("*", F.col("_metadata.file_path").alias("_file"))
@@ -49,7 +50,7 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, initial_snapshot: s
             source = read_text_file(spark, f"{out_root}/{CURRENT_POINTER}") or initial_snapshot
             write_text_file(spark, marker, source.strip())
         source = source.strip()
-        rel = F.regexp_extract(F.col("_file"), r"^.*?" + _path_tail(root) + r"/(.*)$", 1)
+        rel = F.regexp_extract(decoded_name(F.col("_file")), r"^.*?" + _path_tail(root) + r"/(.*)$", 1)
         numbered = batch.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
             "row_no", (F.row_number().over(Window.partitionBy("_file").orderBy("_mid")) - 1).cast("bigint"))
         rows = numbered.select(rel.alias("source_file"), "row_no", *SHEET_COLUMNS)
