@@ -12,10 +12,12 @@ import hashlib
 import json
 import re
 import unicodedata
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 WINDOW = 256
 STRETCH = 1 << 16
 CACHED_WORDS = 250_000
+#: Documents whose ids a task holds at a time.
+ROWS_OUT = 128
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -205,6 +209,19 @@ def read_definition(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
+def encoded_text(bpe: WordBpe, text: str, with_ids: bool) -> tuple[int, str, str, np.ndarray]:
+    """Number of tokens, digests of the ids and of the decoded text, and the ids if asked for."""
+    digest, decoded, n, ids = hashlib.sha256(), hashlib.sha256(), 0, array("i")
+    for words in filter(None, bpe.encoded(text)):
+        gap, part = " " if n else "", " ".join(words)
+        digest.update((gap + part).encode())
+        decoded.update((gap + bpe.decoded(words)).encode())
+        n += part.count(" ") + 1
+        if with_ids:
+            ids.extend(map(int, part.split(" ")))
+    return n, digest.hexdigest(), decoded.hexdigest(), np.array(ids, dtype=np.int32)
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str, with_ids: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -218,20 +235,11 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, with_ids: bool = Fal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(definition.value)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                digest, decoded, n, ids = hashlib.sha256(), hashlib.sha256(), 0, []
-                for words in filter(None, bpe.encoded(text.as_py() or "")):
-                    gap, part = " " if n else "", " ".join(words)
-                    digest.update((gap + part).encode())
-                    decoded.update((gap + bpe.decoded(words)).encode())
-                    n += part.count(" ") + 1
-                    if with_ids:
-                        ids.extend(map(int, part.split(" ")))
-                rows.append((n, digest.hexdigest(), decoded.hexdigest(), ids))
-            n, a, b, ids = zip(*rows) if rows else ((), (), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.string()), pa.array(b, pa.string())]
-            columns += [pa.array(ids, pa.list_(pa.int32()))] * with_ids
-            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
+            for start in range(0, len(batch), ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                n, digests, decoded, ids = zip(*[encoded_text(bpe, x.as_py() or "", with_ids) for x in part.column(1)])
+                columns = [part.column(0), pa.array(n, pa.int64()), pa.array(digests), pa.array(decoded)]
+                columns += [pa.array(ids, pa.list_(pa.int32()))] * with_ids
+                yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
