@@ -88,7 +88,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_slices(batch.column(1)):
             rows, values = shingles(words)
-            signature = dart_signatures(*weighted_sets(rows, values), words.rows)
+            weighted = weighted_sets(rows, values)
+            signature = dart_signatures(*weighted, words.rows)
             keys = np.zeros((words.rows, BANDS), dtype=np.uint64)
             for i in range(BAND_ROWS):
                 keys = mix(keys * _STEP + signature[:, i::BAND_ROWS])
@@ -99,21 +100,27 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = pa.ListArray.from_arrays(
                 np.arange(0, words.rows * BANDS + 1, BANDS, dtype=np.int32), pa.array(mix(keys).reshape(-1).view(np.int64))
             )
+            sizes = np.bincount(weighted[0], minlength=words.rows).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(words.first_row, words.rows), pa.array(whole.view(np.int64)), bands],
-                names=["doc_id", "words_hash", "bands"],
+                [batch.column(0).slice(words.first_row, words.rows), pa.array(whole.view(np.int64)), pa.array(sizes), bands],
+                names=["doc_id", "words_hash", "size", "bands"],
             )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct shingles of each text as 32-bit hashes.
+
+    Two texts of 20,000 words share one by chance in a tenth of all cases, which moves their similarity by 0.00005.
+    """
     for batch in batches:
         for words in word_slices(batch.column(1)):
-            rows, values, _ = weighted_sets(*shingles(words))
+            rows, values = shingles(words)
+            rows, values, _ = weighted_sets(rows, (values >> np.uint64(32)).astype(np.uint32))
             offsets = np.searchsorted(rows, np.arange(words.rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(words.first_row, words.rows),
-                    pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64))),
+                    pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int32))),
                 ],
                 names=["doc_id", "shingles"],
             )
@@ -152,27 +159,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     banded = texts.where("text is not null").select("doc_id", "text").mapInArrow(
-        _bands, "doc_id long, words_hash long, bands array<long>"
+        _bands, "doc_id long, words_hash long, size int, bands array<long>"
     )
     banded = staged(banded, "bands")
     # Copies are represented by their smallest id, so a text counts once however often it stands in the corpus.
     copies = banded.groupBy("words_hash").agg(F.min("doc_id").alias("copy_of"))
     copies = staged(copies, "copies")
     single = banded.join(copies, (F.col("doc_id") == F.col("copy_of")) & (banded.words_hash == copies.words_hash))
-    keys = single.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band"))
+    keys = single.dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("bands").alias("band"))
     shared = staged(keys.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b"), "shared")
     members = staged(keys.join(shared.select("band"), "band"), "band-members")
     wanted = members.select(F.col("doc_id").alias("id")).distinct()
     sets = texts.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
-    sets = staged(sets.mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
+    # Texts are already dealt by id here, so that repeated ids go without another shuffle.
+    sets = staged(sets.dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<int>"), "shingle-sets")
 
     # Only documents that share a band can join another's class.
     classes, turn = staged(wanted.select(F.col("id").alias("doc_id"), F.col("id").alias("class_id")), "classes"), 0
     while True:
-        links = staged(_links(members, classes, sets, turn), "links")
+        placed = staged(members.join(classes, "doc_id"), "placed")
+        centres = staged(_centres(placed, turn), "centres")
+        links = staged(_links(placed, centres, sets), "links")
         if links.isEmpty():
             break
         classes, turn = merge_classes(classes, links), turn + 1
+        # A centre has met all others of its band, so it need not meet them again.
+        members = placed.join(centres, "band").where("doc_id != centre.doc_id").select("doc_id", "size", "band")
 
     named = banded.select("doc_id", "words_hash").join(copies, "words_hash").select("doc_id", "words_hash", "copy_of")
     named = named.join(classes.withColumnRenamed("doc_id", "_id"), F.col("copy_of") == F.col("_id"), "left")
@@ -183,21 +195,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, classes: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of classes with a linked pair of documents, testing each band's documents against one of them.
+def _centres(placed: DataFrame, turn: int) -> DataFrame:
+    """One document of each band that still holds several classes.
 
-    At first that is the smallest id, which copies of one source mostly share.  Later turns choose another one in each
-    band that still holds several classes, until a turn finds nothing new.
+    At first that is the smallest id, which copies of one source mostly share.  Later turns choose among those that are
+    left, until a turn finds no new link.
     """
-    placed = staged(members.join(classes, "doc_id"), "placed")
     choice = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
     centres = placed.groupBy("band").agg(
-        F.min(F.struct(choice.alias("order"), "doc_id", "class_id")).alias("centre"),
+        F.min(F.struct(choice.alias("order"), "doc_id", "class_id", "size")).alias("centre"),
         F.min("class_id").alias("least"),
         F.max("class_id").alias("most"),
     )
-    centres = staged(centres.where("least != most").select("band", "centre"), "centres")
+    return centres.where("least != most").select("band", "centre")
+
+
+def _links(placed: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes with a linked pair of documents, testing each band's documents against its centre."""
     pairs = placed.join(centres, "band").where("class_id != centre.class_id")
+    # Sets can't be similar enough if their sizes alone differ by more.
+    pairs = pairs.where(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
     pairs = pairs.select(
         F.least("doc_id", "centre.doc_id").alias("left"),
         F.greatest("doc_id", "centre.doc_id").alias("right"),
