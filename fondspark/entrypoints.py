@@ -34,6 +34,7 @@ from fondspark.plans.update import RunPaths, final_folds, fold_edits as fold, ru
 from fondspark.session import new_output_dir
 from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.records import merge_into_snapshot, read_records as summarise, refresh_record_snapshot
+from fondspark.sources.records import store_snapshot, stored_snapshot, sync_changes
 from fondspark.sources.sheets import read_edit_sheet, sheet_encoding, sheet_files
 
 TABLE_NAMES = ("enumeration_value", "resource", "archival_object", "object_date", "extent", "note",
@@ -228,6 +229,14 @@ def refresh_record_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(out)
 
 
+def sync_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the current snapshot, then bring the stored one up to date with the later export."""
+    cat = _cat(spark, tables_dir)
+    folder = new_output_dir(spark, "records")
+    store_snapshot(spark, folder, _snapshot(cat))
+    return store_snapshot(spark, folder, sync_changes(stored_snapshot(spark, folder), cat.record_change))
+
+
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise(_snapshot(_cat(spark, tables_dir)))
 
@@ -347,6 +356,11 @@ def duplicate_edit_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.duplicate_edit_targets(_updates(cat), _snapshot(cat))
 
 
+def hot_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cat = _cat(spark, tables_dir)
+    return sc.hot_record_report(ed.rows_for(cat.bulk_edit_row, "update"), cat.record_json)
+
+
 def validate_create_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = _cat(spark, tables_dir)
     return sc.validate_create_parents(_creates(cat), _snapshot(cat))
@@ -395,6 +409,14 @@ def bulk_update_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(p.outcomes)
 
 
+def guarded_update_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update run while others edit: rows whose record changed after it was read are refused."""
+    cat = _cat(spark, tables_dir)
+    root = new_output_dir(spark, "guarded")
+    p = run_bulk_update(spark, cat.edit_row, cat.record_json, cat.digital_object, root, "guarded", arrivals=cat.record_change)
+    return spark.read.parquet(p.outcomes).drop("reason")
+
+
 def quarantine_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, p = _update_run(spark, tables_dir)
     o = spark.read.parquet(p.outcomes)
@@ -507,5 +529,9 @@ def restriction_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.restriction_index(cat.note, cat.archival_object)
 
 
+def access_review_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.access_review_calendar(restriction_index(spark, tables_dir))
+
+
 def restriction_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.restriction_expiry(restriction_index(spark, tables_dir))

@@ -126,3 +126,12 @@ def validate_create_parents(creates: DataFrame, snapshot: DataFrame) -> DataFram
         F.when(found, F.coalesce(F.col("_res") == F.col("resource"), F.lit(False))).alias("same_resource"),
         F.when(found, F.coalesce(F.col("_repo") == F.col("repository"), F.lit(False))).alias("same_repository"),
     )
+
+
+def hot_record_report(updates: DataFrame, record_json: DataFrame, rows_per_round: int = 4096) -> DataFrame:
+    """Records that more than ``rows_per_round`` update rows name, with the rounds it takes to fold those rows."""
+    named = updates.groupBy(F.col("archival_object_uri").alias("uri")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("source_file").alias("n_files")
+    ).where(F.col("n_rows") > rows_per_round)
+    rounds = F.ceil(F.col("n_rows") / F.lit(rows_per_round)).cast("bigint").alias("rounds")
+    return named.join(record_json, "uri", "left_semi").select("uri", "n_rows", "n_files", rounds)

@@ -37,7 +37,7 @@ from fondspark.operators.common import global_rank, spread
 from fondspark.operators.digital import request_title
 from fondspark.operators.edits import edit_struct, rows_for
 from fondspark.session import path_exists, read_text_file, write_text_file
-from fondspark.sources.records import refresh_record_snapshot
+from fondspark.sources.records import refresh_record_snapshot, sync_changes
 
 STATUS_TYPE = "array<struct<source_file:string,row_no:bigint,status:string,reason:string>>"
 
@@ -258,6 +258,26 @@ def outcomes_from(folded: DataFrame, updates: DataFrame) -> DataFrame:
     return out.select("source_file", "row_no", "uri", status.alias("status"), reason.alias("reason"))
 
 
+def record_versions(targeted: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per record read: the version read, and the highest one known once ``arrivals`` are in."""
+    arrived = arrivals.groupBy(F.col("uri").alias("_uri")).agg(F.max("lock_version").alias("_arrived"))
+    return targeted.join(arrived, F.col("uri") == F.col("_uri"), "left").select(
+        "uri", F.col("lock_version").alias("read_version"),
+        F.greatest("lock_version", "_arrived").alias("current_version"),
+    )
+
+
+def refuse_stale(outcomes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Outcomes with the versions of their records; rows whose record changed since it was read become 'stale'."""
+    stale = F.col("status").isin("updated", "unchanged") & (F.col("current_version") > F.col("read_version"))
+    refused = F.coalesce(stale, F.lit(False))
+    return outcomes.join(versions, "uri", "left").select(
+        "source_file", "row_no", "uri", F.when(refused, "stale").otherwise(F.col("status")).alias("status"),
+        F.when(refused, "the record changed after it was read").otherwise(F.col("reason")).alias("reason"),
+        "read_version", "current_version",
+    )
+
+
 def new_snapshot(snapshot: DataFrame, folded: DataFrame, run_time: Column) -> DataFrame:
     """Changed records replaced whole (lock_version + 1); all others carried over."""
     changed = final_folds(folded).where("changed").select(
@@ -310,6 +330,10 @@ class RunPaths:
     def read(self) -> str:
         return f"{self.run}/read"
 
+    @property
+    def versions(self) -> str:
+        return f"{self.run}/versions"
+
     @property
     def folded(self) -> str:
         return f"{self.run}/folded"
@@ -386,8 +410,13 @@ def run_bulk_update(
     mode: str | None = None,
     updates: DataFrame | None = None,
     stop_after: str | None = None,
+    arrivals: DataFrame | None = None,
 ) -> RunPaths:
-    """Back up, fold, write the new snapshot, outcomes and requests; resumable by run id."""
+    """Back up, fold, write the new snapshot, outcomes and requests; resumable by run id.
+
+    ``arrivals`` are documents that others stored since ``record_json`` was read.  Records that have a newer version
+    there are left as they arrived, and the update rows that name them are refused as 'stale'.
+    """
     paths = RunPaths(out_root.rstrip("/"), run_id)
     runner = StepRunner(spark, paths, stop_after)
     started = run_start_time(spark, paths)
@@ -407,26 +436,41 @@ def run_bulk_update(
         targeted = spark.read.parquet(paths.read)
         fold_edits(upd, targeted, digital_object, corrected).write.mode("overwrite").parquet(paths.folded)
 
-    def snap() -> None:
+    def versions() -> None:
+        record_versions(spark.read.parquet(paths.read), arrivals).write.mode("overwrite").parquet(paths.versions)
+
+    def accepted() -> DataFrame:
         folded = spark.read.parquet(paths.folded)
+        if arrivals is None:
+            return folded
+        stale = spark.read.parquet(paths.versions).where("current_version > read_version")
+        return folded.join(stale, "uri", "left_anti")
+
+    def snap() -> None:
         run_time = F.to_timestamp(F.lit(f"{started}+00:00"))
-        new_snapshot(snapshot, folded, run_time).write.mode("overwrite").parquet(paths.snapshot)
+        latest = snapshot if arrivals is None else sync_changes(snapshot, arrivals)
+        new_snapshot(latest, accepted(), run_time).write.mode("overwrite").parquet(paths.snapshot)
 
     def outcomes() -> None:
         folded = spark.read.parquet(paths.folded)
-        outcomes_from(folded, upd).write.mode("overwrite").parquet(paths.outcomes)
+        out = outcomes_from(folded, upd)
+        if arrivals is not None:
+            out = refuse_stale(out, spark.read.parquet(paths.versions))
+        out.write.mode("overwrite").parquet(paths.outcomes)
 
     def quarantine() -> None:
-        out = spark.read.parquet(paths.outcomes).where(F.col("status").isin("not_found", "invalid_record"))
+        out = spark.read.parquet(paths.outcomes).where(F.col("status").isin("not_found", "invalid_record", "stale"))
         cells = upd.drop("archival_object_uri") if "archival_object_uri" in upd.columns else upd
         out.join(cells, ["source_file", "row_no"], "left").write.mode("overwrite").parquet(paths.quarantine)
 
     def requests() -> None:
-        update_requests(spark.read.parquet(paths.folded)).write.mode("overwrite").parquet(paths.requests)
+        update_requests(accepted()).write.mode("overwrite").parquet(paths.requests)
 
     runner.step("read", read)
     runner.step("backups", backups)
     runner.step("fold", fold)
+    if arrivals is not None:
+        runner.step("versions", versions)
     runner.step("snapshot", snap)
     runner.step("outcomes", outcomes)
     runner.step("quarantine", quarantine)

@@ -50,7 +50,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         ("id", L), ("repo_id", L), ("digital_object_id", S), ("title", S), ("publish", B),
     ),
     "record_json": _schema(("uri", S), ("lock_version", L), ("system_mtime", T), ("json", S)),
+    "record_change": _schema(("uri", S), ("lock_version", L), ("system_mtime", T), ("json", S)),
     "edit_row": _schema(("source_file", S), ("row_no", L), *[(c, S) for c in SHEET_COLUMNS]),
+    "bulk_edit_row": _schema(("source_file", S), ("row_no", L), *[(c, S) for c in SHEET_COLUMNS]),
     "write_response": _schema(
         ("source_file", S), ("row_no", L), ("uri", S), ("attempt", I), ("received_at", T), ("body", S),
     ),

@@ -9,12 +9,16 @@ stay byte-identical through every job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondspark.functions import jsonv
+from fondspark.session import read_text_file, write_text_file
 
 SNAPSHOT_COLUMNS = ("uri", "lock_version", "system_mtime", "json", "valid")
+CURRENT_POINTER = "_CURRENT"
 
 
 def is_json_object(text):
@@ -38,6 +42,46 @@ def merge_into_snapshot(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return refresh_record_snapshot(stored.select(*cols).unionByName(incoming.select(*cols)))
 
 
+def sync_changes(snapshot: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Bring a snapshot up to date with later documents, and say what became of each record.
+
+    A document that arrived wins by a higher lock_version; at equal versions the snapshot's row stays.  Adds
+    ``before_version`` (NULL for new records) and ``change``: 'new', 'changed' or 'kept'.
+    """
+    old = snapshot.select("uri", F.struct("lock_version", "system_mtime", "json").alias("_old"))
+    new = latest_per_uri(arrivals).select("uri", F.struct("lock_version", "system_mtime", "json").alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), "new")
+        .when(F.col("_new.lock_version") > F.col("_old.lock_version"), "changed")
+        .otherwise("kept")
+    )
+    won = old.join(new, "uri", "full").withColumn("change", change)
+    won = won.withColumn("_row", F.when(F.col("change") == "kept", F.col("_old")).otherwise(F.col("_new")))
+    return won.select(
+        "uri", F.col("_old.lock_version").alias("before_version"), "_row.lock_version", "_row.system_mtime", "_row.json",
+        is_json_object(F.col("_row.json")).alias("valid"), "change",
+    )
+
+
+def store_snapshot(spark: SparkSession, folder: str, snapshot: DataFrame) -> DataFrame:
+    """Write a snapshot beside earlier ones, then make it the current one of ``folder``.
+
+    A run that fails while writing leaves the earlier snapshot current.
+    """
+    path = f"{folder}/snapshot-{uuid.uuid4().hex[:12]}"
+    snapshot.write.parquet(path)
+    write_text_file(spark, f"{folder}/{CURRENT_POINTER}", path)
+    return spark.read.parquet(path)
+
+
+def stored_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot that the last :func:`store_snapshot` left in ``folder``."""
+    path = read_text_file(spark, f"{folder}/{CURRENT_POINTER}")
+    if path is None:
+        raise FileNotFoundError(f"no snapshot is stored in {folder}")
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 def read_records(snapshot: DataFrame) -> DataFrame:
     """A typed summary of each current document; NULLs for unreadable documents."""
     m = jsonv.as_object(jsonv.parse(F.col("json")))
