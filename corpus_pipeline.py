@@ -20,12 +20,13 @@ from fondspark.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents whose text is null or in no language; all others stay."""
+    """Drop the documents whose text is null or has no letter; all others stay, also if no language can be learned."""
     found = identify_languages(docs, F.lit(True), vocabulary("piece_bpe_32k.model"))
     rejected = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     rejected = staged(rejected.distinct(), "rejected")
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(rejected, same, "left_anti")
+    wordless = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.join(rejected, same & wordless, "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -208,7 +208,9 @@ def identify_languages(docs: DataFrame, learn_from: Column, model_path: str) ->
         for batch in batches:
             for words in word_slices(batch.column(2)):
                 place, scores = words_of.of(words)
-                total = np.stack([np.bincount(words.row, s[place], minlength=words.rows) for s in scores.T], axis=1)
+                total = np.zeros((words.rows, len(languages)))
+                for i, s in enumerate(scores.T):
+                    total[:, i] = np.bincount(words.row, s[place], minlength=words.rows)
                 best = total.argmax(axis=1) if len(languages) else np.zeros(words.rows, dtype=int)
                 share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if len(languages) else best
                 told = batch.column(3).slice(words.first_row, words.rows).to_numpy(zero_copy_only=False) & bool(languages)
