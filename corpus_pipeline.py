@@ -7,7 +7,7 @@ most the stage it worked on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondspark.llm.bpe import encode_documents
@@ -19,24 +19,28 @@ from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.staging import staged
 
 
+def same_document() -> Column:
+    """Whether a document of a stage is the one that ``_id`` and ``_hash`` name; ids may be null or repeated."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents whose text is null or has no letter; all others stay, also if no language can be learned."""
     found = identify_languages(docs, F.lit(True), vocabulary("piece_bpe_32k.model"))
     rejected = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     rejected = staged(rejected.distinct(), "rejected")
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     wordless = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.join(rejected, same & wordless, "left_anti")
+    return docs.join(rejected, same_document() & wordless, "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates, and one row of each id."""
-    surplus = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    surplus, repeated = staged(surplus, "surplus"), staged(repeated, "repeated-ids")
-    kept = docs.join(surplus, "doc_id", "left_anti")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    one = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each class of near-duplicates, and one row of each document."""
+    surplus = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    repeated = docs.groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")).count().where("count > 1")
+    surplus, repeated = staged(surplus, "surplus"), staged(repeated.drop("count"), "repeated-rows")
+    kept = docs.join(surplus, same_document(), "left_anti")
+    single = kept.join(repeated, same_document(), "left_anti")
+    one = kept.join(repeated, same_document(), "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(one).select(*docs.columns)
 
 
@@ -52,8 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Take each document as often as the mix of sources asks for: not at all, once or twice."""
     copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     copies = staged(copies.agg(F.max("copies").alias("copies")), "copies-taken")
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    taken = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    taken = docs.join(copies, same_document()).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(*docs.columns)
 
 

@@ -86,7 +86,7 @@ def dart_signatures(rows: np.ndarray, values: np.ndarray, weights: np.ndarray, n
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in word_slices(batch.column(1)):
+        for words in word_slices(batch.column(3)):
             rows, values = shingles(words)
             weighted = weighted_sets(rows, values)
             signature = dart_signatures(*weighted, words.rows)
@@ -102,8 +102,13 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             sizes = np.bincount(weighted[0], minlength=words.rows).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(words.first_row, words.rows), pa.array(whole.view(np.int64)), pa.array(sizes), bands],
-                names=["doc_id", "words_hash", "size", "bands"],
+                [
+                    *(c.slice(words.first_row, words.rows) for c in batch.columns[:-1]),
+                    pa.array(whole.view(np.int64)),
+                    pa.array(sizes),
+                    bands,
+                ],
+                names=["doc_id", "text_hash", "node", "words_hash", "size", "bands"],
             )
 
 
@@ -122,7 +127,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column(0).slice(words.first_row, words.rows),
                     pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int32))),
                 ],
-                names=["doc_id", "shingles"],
+                names=["node", "shingles"],
             )
 
 
@@ -139,7 +144,7 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
         moves = staged(moves, "class-moves")
         to = F.coalesce("new", "class_id").alias("class_id")
         classes = staged(
-            classes.join(moves, F.col("class_id") == F.col("old"), "left").select("doc_id", to), "classes"
+            classes.join(moves, F.col("class_id") == F.col("old"), "left").select("node", to), "classes"
         )
         for end in ("a", "b"):
             moved = F.coalesce("new", end)
@@ -152,47 +157,51 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of every document.
 
     Documents are linked if they share at least 0.8 of their distinct five-word shingles, case apart; classes are what
-    links connect.  Returns doc_id, class_id (the smallest doc_id of the class) and kept: true for one row
+    links connect.  A document is an id with a text, so different texts under one id, or under none, are documents of
+    their own.  Returns doc_id, text_hash, class_id (the smallest doc_id of the class) and kept: true for one document
     of each class.  Texts with the same words are always in one class, and so are all empty texts; a null text has a
-    class of its own.  Rows with one id and the same words give one row.  Other columns of ``docs``
-    are not read.
+    class of its own.  Rows with one id and the same text give one row.  Other columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
-    banded = texts.where("text is not null").select("doc_id", "text").mapInArrow(
-        _bands, "doc_id long, words_hash long, size int, bands array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text"))
+    texts = texts.withColumn("node", F.xxhash64("doc_id", "text_hash"))
+    banded = texts.where("text is not null").select("doc_id", "text_hash", "node", "text").mapInArrow(
+        _bands, "doc_id long, text_hash long, node long, words_hash long, size int, bands array<long>"
     )
     banded = staged(banded, "bands")
-    # Copies are represented by their smallest id, so a text counts once however often it stands in the corpus.
-    copies = banded.groupBy("words_hash").agg(F.min("doc_id").alias("copy_of"))
+    # Copies are represented by one of them, so a text counts once however often it stands in the corpus.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    copies = banded.groupBy("words_hash").agg(F.min("node").alias("copy_of"), F.min(place).alias("first"))
     copies = staged(copies, "copies")
-    single = banded.join(copies, (F.col("doc_id") == F.col("copy_of")) & (banded.words_hash == copies.words_hash))
-    keys = single.dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("bands").alias("band"))
-    shared = staged(keys.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b"), "shared")
+    single = banded.join(copies, (F.col("node") == F.col("copy_of")) & (banded.words_hash == copies.words_hash))
+    keys = single.dropDuplicates(["node"]).select("node", "size", F.explode("bands").alias("band"))
+    shared = staged(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b"), "shared")
     members = staged(keys.join(shared.select("band"), "band"), "band-members")
-    wanted = members.select(F.col("doc_id").alias("id")).distinct()
-    sets = texts.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
-    # Texts are already dealt by id here, so that repeated ids go without another shuffle.
-    sets = staged(sets.dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<int>"), "shingle-sets")
+    wanted = members.select(F.col("node").alias("id")).distinct()
+    sets = texts.select("node", "text").join(wanted, F.col("node") == F.col("id"), "left_semi")
+    # Texts are already dealt by node here, so that repeated rows go without another shuffle.
+    sets = staged(sets.dropDuplicates(["node"]).mapInArrow(_sets, "node long, shingles array<int>"), "shingle-sets")
 
     # Only documents that share a band can join another's class.
-    classes, turn = staged(wanted.select(F.col("id").alias("doc_id"), F.col("id").alias("class_id")), "classes"), 0
+    classes, turn = staged(wanted.select(F.col("id").alias("node"), F.col("id").alias("class_id")), "classes"), 0
     while True:
-        placed = staged(members.join(classes, "doc_id"), "placed")
+        placed = staged(members.join(classes, "node"), "placed")
         centres = staged(_centres(placed, turn), "centres")
         links = staged(_links(placed, centres, sets), "links")
         if links.isEmpty():
             break
         classes, turn = merge_classes(classes, links), turn + 1
         # A centre has met all others of its band, so it need not meet them again.
-        members = placed.join(centres, "band").where("doc_id != centre.doc_id").select("doc_id", "size", "band")
-
-    named = banded.select("doc_id", "words_hash").join(copies, "words_hash").select("doc_id", "words_hash", "copy_of")
-    named = named.join(classes.withColumnRenamed("doc_id", "_id"), F.col("copy_of") == F.col("_id"), "left")
-    named = named.withColumn("class_id", F.coalesce("class_id", "copy_of"))
-    nulls = texts.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
-    return named.select("doc_id", "class_id").unionByName(nulls).distinct().withColumn(
-        "kept", F.col("doc_id") == F.col("class_id")
+        members = placed.join(centres, "band").where("node != centre.node").select("node", "size", "band")
+
+    classed = copies.join(classes, F.col("copy_of") == F.col("node"), "left")
+    classed = staged(classed.select("words_hash", "first", F.coalesce("class_id", "copy_of").alias("class")), "classed")
+    firsts = classed.groupBy("class").agg(F.min("first").alias("kept_one"))
+    firsts = staged(classed.join(firsts, "class").select("words_hash", "kept_one"), "kept-ones")
+    named = banded.select("doc_id", "text_hash", "words_hash").join(firsts, "words_hash").select(
+        "doc_id", "text_hash", F.col("kept_one.doc_id").alias("class_id"), (place == F.col("kept_one")).alias("kept")
     )
+    nulls = texts.where("text is null").select("doc_id", "text_hash", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"))
+    return named.unionByName(nulls).distinct()
 
 
 def _centres(placed: DataFrame, turn: int) -> DataFrame:
@@ -201,9 +210,9 @@ def _centres(placed: DataFrame, turn: int) -> DataFrame:
     At first that is the smallest id, which copies of one source mostly share.  Later turns choose among those that are
     left, until a turn finds no new link.
     """
-    choice = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+    choice = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
     centres = placed.groupBy("band").agg(
-        F.min(F.struct(choice.alias("order"), "doc_id", "class_id", "size")).alias("centre"),
+        F.min(F.struct(choice.alias("order"), "node", "class_id", "size")).alias("centre"),
         F.min("class_id").alias("least"),
         F.max("class_id").alias("most"),
     )
@@ -216,14 +225,14 @@ def _links(placed: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
     # Sets can't be similar enough if their sizes alone differ by more.
     pairs = pairs.where(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
     pairs = pairs.select(
-        F.least("doc_id", "centre.doc_id").alias("left"),
-        F.greatest("doc_id", "centre.doc_id").alias("right"),
+        F.least("node", "centre.node").alias("left"),
+        F.greatest("node", "centre.node").alias("right"),
         F.least("class_id", "centre.class_id").alias("a"),
         F.greatest("class_id", "centre.class_id").alias("b"),
     )
     pairs = staged(pairs.distinct(), "pairs")
-    one = sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("doc_id").alias("right"), F.col("shingles").alias("y"))
+    one = sets.select(F.col("node").alias("left"), F.col("shingles").alias("x"))
+    other = sets.select(F.col("node").alias("right"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(one, "left")

@@ -60,7 +60,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and which one of each class to keep."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents")).drop("text_hash")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,14 +53,12 @@ _UNITS = "doc_id long, text_hash long, at int, digest long"
 
 def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, hashes = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
         for words in word_slices(batch.column(2), fold_ascii=False):
             row, first, _, digest = _units(words)
             begin = np.cumsum(words.counts) - words.counts
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids[words.first_row + row]),
-                    pa.array(hashes[words.first_row + row]),
+                    *(c.take(pa.array(words.first_row + row)) for c in batch.columns[:2]),
                     pa.array((first - begin[row]).astype(np.int32)),
                     pa.array(digest.view(np.int64)),
                 ],
@@ -120,7 +118,7 @@ def _remover(min_words: int, names: list[str]):
 def remove_repeats(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Remove every passage of at least ``min_words`` words whose units all stand earlier in the corpus.
 
-    Earlier means a smaller doc_id, or a place further up in the same text.  Returns all columns of ``docs`` with the
+    Earlier means a smaller doc_id (null comes first), or a place further up in the same text.  Returns all columns of ``docs`` with the
     text that is left, and ``removed``: the byte spans of the original text that went, in order.  A document that
     repeats others throughout is left with an empty text; null, empty and short texts stay as they are.  Rows equal in
     id and text count as one document, so neither loses text to the other.
@@ -134,7 +132,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 30) -> DataFrame:
     repeated = units.join(shared, "digest").where(place != F.col("first")).select(*key, "at")
     by_text = repeated.groupBy(*key).agg(F.collect_set("at").alias("_repeated"))
     by_text = by_text.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_repeated")
-    joined = hashed.join(by_text, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    joined = hashed.join(by_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     joined = joined.drop("_id", "_hash", "text_hash")
     names = joined.columns
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
