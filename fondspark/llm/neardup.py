@@ -1,6 +1,6 @@
-"""Near-duplicate documents by weighted minimum hashing with darts.
+"""Near-duplicate documents by minimum hashing with darts.
 
-A document is a weighted set of five-word shingles.  Every shingle throws the same sequence of darts in every
+A document is a set of distinct five-word shingles, however often each occurs.  Every shingle throws the same sequence of darts in every
 document, at ranks that grow; a dart hits one of ``COORDINATES`` coordinates, and each coordinate keeps its earliest
 dart.  Two documents agree in a coordinate as often as their sets agree.  Documents that agree in all
 coordinates of a band are candidates, and only pairs that truly share enough shingles are linked.
@@ -44,22 +44,18 @@ def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     return np.concatenate(rows), np.concatenate(values)
 
 
-def weighted_sets(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each row with their weights: one, and one more for each doubling of their count."""
+def distinct_sets(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each row, in order."""
     order = np.lexsort((values, rows))
     rows, values = rows[order], values[order]
     new = np.ones(len(rows), dtype=bool)
     new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    at = np.flatnonzero(new)
-    counts = np.diff(np.append(at, len(rows)))
-    return rows[at], values[at], np.frexp(counts)[1]
+    return rows[new], values[new]
 
 
-def dart_signatures(rows: np.ndarray, values: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+def dart_signatures(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """The earliest dart in each coordinate, for ``n`` rows; a row without shingles gets the largest value."""
-    cell_row = np.repeat(rows, weights)
-    level = np.arange(len(cell_row)) - np.repeat(np.cumsum(weights) - weights, weights)
-    cells = mix(np.repeat(values, weights) + level.astype(np.uint64) * _STEP)
+    cell_row, cells = rows, mix(values)
     totals = np.bincount(cell_row, minlength=n)
     signature = np.full(n * COORDINATES, np.iinfo(np.uint64).max, dtype=np.uint64)
     # So many darts for each row that an empty coordinate is rare; rows that have one throw more.
@@ -87,9 +83,8 @@ def dart_signatures(rows: np.ndarray, values: np.ndarray, weights: np.ndarray, n
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_slices(batch.column(3)):
-            rows, values = shingles(words)
-            weighted = weighted_sets(rows, values)
-            signature = dart_signatures(*weighted, words.rows)
+            rows, values = distinct_sets(*shingles(words))
+            signature = dart_signatures(rows, values, words.rows)
             keys = np.zeros((words.rows, BANDS), dtype=np.uint64)
             for i in range(BAND_ROWS):
                 keys = mix(keys * _STEP + signature[:, i::BAND_ROWS])
@@ -100,7 +95,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = pa.ListArray.from_arrays(
                 np.arange(0, words.rows * BANDS + 1, BANDS, dtype=np.int32), pa.array(mix(keys).reshape(-1).view(np.int64))
             )
-            sizes = np.bincount(weighted[0], minlength=words.rows).astype(np.int32)
+            sizes = np.bincount(rows, minlength=words.rows).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(c.slice(words.first_row, words.rows) for c in batch.columns[:-1]),
@@ -120,7 +115,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_slices(batch.column(1)):
             rows, values = shingles(words)
-            rows, values, _ = weighted_sets(rows, (values >> np.uint64(32)).astype(np.uint32))
+            rows, values = distinct_sets(rows, (values >> np.uint64(32)).astype(np.uint32))
             offsets = np.searchsorted(rows, np.arange(words.rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
