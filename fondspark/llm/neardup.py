@@ -180,13 +180,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes, turn = staged(wanted.select(F.col("id").alias("node"), F.col("id").alias("class_id")), "classes"), 0
     while True:
         placed = staged(members.join(classes, "node"), "placed")
-        centres = staged(_centres(placed, turn), "centres")
-        links = staged(_links(placed, centres, sets), "links")
-        if links.isEmpty():
+        placed = staged(_with_centres(placed, turn), "centres")
+        if placed.isEmpty():
             break
-        classes, turn = merge_classes(classes, links), turn + 1
+        classes, turn = merge_classes(classes, staged(_links(placed, sets), "links")), turn + 1
         # A centre has met all others of its band, so it need not meet them again.
-        members = placed.join(centres, "band").where("node != centre.node").select("node", "size", "band")
+        members = placed.where("not centre").select("node", "size", "band")
 
     classed = copies.join(classes, F.col("copy_of") == F.col("node"), "left")
     classed = staged(classed.select("words_hash", "first", F.coalesce("class_id", "copy_of").alias("class")), "classed")
@@ -199,24 +198,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return named.unionByName(nulls).distinct()
 
 
-def _centres(placed: DataFrame, turn: int) -> DataFrame:
-    """One document of each band that still holds several classes.
+def _with_centres(placed: DataFrame, turn: int) -> DataFrame:
+    """The documents of all bands that still hold several classes, and which of them are centres in this turn.
 
-    At first that is the smallest id, which copies of one source mostly share.  Later turns choose among those that are
-    left, until a turn finds no new link.
+    At first that is the smallest node, which copies of one source mostly share.  Each later turn takes about four times
+    as many, so that even a large band of unlike documents has all its pairs tested after a few turns.
     """
-    choice = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    centres = placed.groupBy("band").agg(
-        F.min(F.struct(choice.alias("order"), "node", "class_id", "size")).alias("centre"),
+    order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+    placed = placed.withColumn("order", order)
+    bands = placed.groupBy("band").agg(
+        F.min("order").alias("first"),
+        F.count(F.lit(1)).alias("members"),
         F.min("class_id").alias("least"),
         F.max("class_id").alias("most"),
     )
-    return centres.where("least != most").select("band", "centre")
+    bands = bands.where("least != most").select("band", "first", "members")
+    drawn = F.shiftrightunsigned("order", 11) / F.lit(2.0**53) < (4.0**turn - 1) / F.col("members")
+    centre = (F.col("order") == F.col("first")) | drawn
+    return placed.join(bands, "band").select("node", "size", "band", "class_id", centre.alias("centre"))
 
 
-def _links(placed: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of classes with a linked pair of documents, testing each band's documents against its centre."""
-    pairs = placed.join(centres, "band").where("class_id != centre.class_id")
+def _links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes with a linked pair of documents, testing each band's documents against its centres."""
+    centres = placed.where("centre").select("band", F.struct("node", "class_id", "size").alias("centre"))
+    pairs = placed.drop("centre").join(centres, "band").where("class_id != centre.class_id")
     # Sets can't be similar enough if their sizes alone differ by more.
     pairs = pairs.where(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
     pairs = pairs.select(
