@@ -2,11 +2,14 @@
 
 Every tree gives each vector a long string of hash bits and keeps the strings sorted, so all strings with a common
 prefix lie side by side.  A query descends each tree to the longest prefix it shares with a vector, and then ascends
-all trees together, one bit at a time, until they offer enough candidates.  Those are compared exactly.
+all trees together, one bit at a time, until they offer enough candidates, and enough different ones besides the query
+itself.  Those are compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,25 +38,40 @@ class PrefixForest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return bits @ (1 << np.arange(BITS - 1, -1, -1))
 
-    def candidates(self, queries: np.ndarray, wanted: float):
-        """For each query in turn, the positions of the vectors that its trees offer."""
+    def candidates(self, queries: np.ndarray, wanted: float, k: int, own: Callable[[int, np.ndarray], np.ndarray]):
+        """For each query in turn, the positions of the vectors that its trees offer, without the query's own.
+
+        There are at least ``k``, or all.  ``own`` tells which of some positions hold the given query itself.
+        """
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
         low = np.zeros((len(queries), TREES), dtype=np.int64)
         high, open_queries = low.copy(), np.arange(len(queries))
+        given_up = np.full(len(queries), BITS)
         for free in range(BITS + 1):  # bits given up so far
             prefix = codes[open_queries] >> free
             for tree in range(TREES):
                 low[open_queries, tree] = np.searchsorted(self.sorted[tree], prefix[:, tree] << free)
                 high[open_queries, tree] = np.searchsorted(self.sorted[tree], prefix[:, tree] + 1 << free)
-            open_queries = open_queries[(high - low)[open_queries].sum(axis=1) < wanted]
+            enough = (high - low)[open_queries].sum(axis=1) >= wanted
+            given_up[open_queries[enough]] = free
+            open_queries = open_queries[~enough]
             if not len(open_queries):
                 break
         offered = np.zeros(self.order.shape[1], dtype=bool)
-        for a, b in zip(low, high, strict=True):
-            offered[:] = False
-            for tree in range(TREES):
-                offered[self.order[tree, a[tree] : b[tree]]] = True
-            yield np.flatnonzero(offered)
+        for i, (a, b) in enumerate(zip(low, high, strict=True)):
+            for free in range(given_up[i], BITS + 1):
+                if free > given_up[i]:
+                    prefix = codes[i] >> free
+                    a = [np.searchsorted(s, p << free) for s, p in zip(self.sorted, prefix, strict=True)]
+                    b = [np.searchsorted(s, p + 1 << free) for s, p in zip(self.sorted, prefix, strict=True)]
+                offered[:] = False
+                for tree in range(TREES):
+                    offered[self.order[tree, a[tree] : b[tree]]] = True
+                near = np.flatnonzero(offered)
+                near = near[~own(i, near)]
+                if len(near) >= k:
+                    break
+            yield near
 
 
 def search_forest(
@@ -63,8 +81,8 @@ def search_forest(
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(ids) and len(query_ids):
         forest = PrefixForest(vectors)
-        for i, near in enumerate(forest.candidates(queries, max(OFFERED * len(ids), k + 1))):
-            near = near[ids[near] != query_ids[i]]
+        wanted = max(OFFERED * len(ids), k + 1)
+        for i, near in enumerate(forest.candidates(queries, wanted, k, lambda i, near: ids[near] == query_ids[i])):
             scores = vectors[near] @ queries[i]
             if len(near) > k:
                 near = near[scores >= np.partition(scores, -k)[-k] - 1e-9 * (1 + np.abs(scores).max())]

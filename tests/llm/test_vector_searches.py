@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fondspark.llm.forest import nearest_neighbours
+from fondspark.llm.forest import nearest_neighbours, search_forest
 from fondspark.llm.topk import exact_top_k
 
 def asks():
@@ -48,3 +48,13 @@ def test_forest_finds_most_neighbours(vectors):
     assert found.keys() == wanted.keys()
     assert np.mean([len(set(found[q]) & set(wanted[q])) / 20 for q in wanted]) >= 0.9
     assert nearest_neighbours(table.limit(0), asks()).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 10, 30, 80, 1000])
+def test_forest_fills_every_rank_of_unit_vectors(size):
+    values = np.random.default_rng(size).standard_normal((size, 64))
+    values[:3] = values[0]  # exact copies
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    ids = np.arange(size)
+    at, _, _ = search_forest(ids, values, ids, values, 20)
+    assert (np.bincount(at, minlength=size) == min(20, size - 1)).all()
