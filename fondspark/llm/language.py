@@ -23,8 +23,8 @@ from fondspark.llm.words import Words, word_slices
 #: Documents of each language to learn from, chosen by a hash of their id, and passes over their words.
 SAMPLE, PASSES = 2000, 3
 MAX_PIECE = 10
-#: Longer words are cut after so many bytes.
-MAX_WORD = 64
+#: Bytes of a word that are summed before the sums are rescaled, so that they stay within a double's range.
+WINDOW = 24
 SMOOTHING = 0.1
 REMEMBERED = 400_000
 UNKNOWN = "und"
@@ -60,61 +60,118 @@ def byte_hashes() -> np.ndarray:
 
 @dataclass
 class Matches:
-    """Where pieces occur in some words, ordered by where they end."""
+    """Where pieces occur in one window of some words, ordered by where they end.
+
+    Sums have a row for each place in the window, after ``MAX_PIECE`` rows for the places up to its start, since a piece
+    may start before the window it ends in.
+    """
 
     word: np.ndarray
-    start: np.ndarray
+    start: np.ndarray  # row of the sums
     piece: np.ndarray
     ends: np.ndarray  # slices of the above for each end position
-    length: np.ndarray  # of each word
+    length: np.ndarray  # of each word's part in the window
 
     @staticmethod
-    def find(words: Words, chosen: np.ndarray, pieces: Pieces) -> Matches:
-        """Occurrences in the chosen words of a slice."""
-        start, length = words.start[chosen], np.minimum(words.end[chosen] - words.start[chosen], MAX_WORD)
+    def find(words: Words, chosen: np.ndarray, pieces: Pieces, begin: int) -> Matches:
+        """Occurrences in the chosen words of a slice that end in the window after ``begin`` bytes."""
+        start = words.start[chosen] + begin
+        length = np.minimum(words.end[chosen] - start, WINDOW)
         found: list[tuple[np.ndarray, ...]] = []
         ends = [0]
         for end in range(1, int(length.max(initial=0)) + 1):
             alive = np.flatnonzero(length >= end)
             size = 0
-            for first in range(max(0, end - MAX_PIECE), end):
+            for first in range(max(-begin, end - MAX_PIECE), end):
                 hashes = words.spans(start[alive] + first, start[alive] + end)
                 hit = np.flatnonzero(pieces.likely[(hashes >> np.uint64(44)).astype(np.int64)])
                 at = np.minimum(np.searchsorted(pieces.hashes, hashes[hit]), len(pieces.hashes) - 1)
                 true = pieces.hashes[at] == hashes[hit]
-                found.append((alive[hit[true]], np.full(true.sum(), first), at[true]))
+                found.append((alive[hit[true]], np.full(true.sum(), MAX_PIECE - 1 + first), at[true]))
                 size += len(found[-1][0])
             ends.append(ends[-1] + size)
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
         return Matches(*columns, np.array(ends), length)
 
-    def forward(self, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sums over all segmentations of each word's beginnings, and the logarithm of the whole word's."""
+    def forward(self, chance: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Sums over all segmentations of each word's beginnings, from the last ``MAX_PIECE`` before the window."""
         n = len(self.length)
-        sums = np.zeros((len(self.ends), n))
-        sums[0] = 1
+        sums = np.concatenate([before, np.zeros((len(self.ends) - 1, n))])
         for end in range(1, len(self.ends)):
             own = slice(self.ends[end - 1], self.ends[end])
             word = self.word[own]
-            sums[end] = np.bincount(word, sums[self.start[own], word] * chance[self.piece[own]], minlength=n)
-        return sums, np.log(np.maximum(sums[self.length, np.arange(n)], 1e-300))
+            sums[MAX_PIECE - 1 + end] = np.bincount(word, sums[self.start[own], word] * chance[self.piece[own]], minlength=n)
+        return sums
 
-    def expected(self, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words, which occur ``counts`` times."""
-        n = len(self.length)
-        sums, _ = self.forward(chance)
-        after = np.zeros_like(sums)
-        after[self.length, np.arange(n)] = counts / np.maximum(sums[self.length, np.arange(n)], 1e-300)
+    def whole(self, sums: np.ndarray) -> np.ndarray:
+        """The sum at the end of each word's part."""
+        return np.maximum(sums[MAX_PIECE - 1 + self.length, np.arange(len(self.length))], 1e-300)
+
+    def backward(self, chance: np.ndarray, sums: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """How often each piece is expected; fills ``after``, which comes with what follows the window."""
         total = np.zeros(len(chance))
         for end in range(len(self.ends) - 1, 0, -1):
             own = slice(self.ends[end - 1], self.ends[end])
             word, start = self.word[own], self.start[own]
-            passed = chance[self.piece[own]] * after[end, word]
+            passed = chance[self.piece[own]] * after[MAX_PIECE - 1 + end, word]
             np.add.at(after, (start, word), passed)
             total += np.bincount(self.piece[own], passed * sums[start, word], minlength=len(chance))
         return total
 
 
+def _word_begin(n: int) -> np.ndarray:
+    """Sums before the first byte of ``n`` words."""
+    sums = np.zeros((MAX_PIECE, n))
+    sums[-1] = 1
+    return sums
+
+
+def word_logs(words: Words, chosen: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """The logarithm of each chosen word's probability in each language."""
+    length = words.end[chosen] - words.start[chosen]
+    logs = np.zeros((len(chosen), len(chances)))
+    left, begin, before = np.arange(len(chosen)), 0, [_word_begin(len(chosen))] * len(chances)
+    while len(left):
+        matches = Matches.find(words, chosen[left], pieces, begin)
+        begin += WINDOW
+        longer = length[left] > begin
+        for i, chance in enumerate(chances):
+            sums = matches.forward(chance, before[i])
+            whole = matches.whole(sums)
+            logs[left, i] += np.log(whole)
+            before[i] = sums[-MAX_PIECE:, longer] / whole[longer]
+        left = left[longer]
+    return logs
+
+
+def expected_pieces(
+    words: Words, chosen: np.ndarray, pieces: Pieces, chance: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """How often each piece is expected in the chosen words, which occur ``counts`` times."""
+    length = words.end[chosen] - words.start[chosen]
+    left, begin, before = np.arange(len(chosen)), 0, _word_begin(len(chosen))
+    windows = []
+    while len(left):
+        matches = Matches.find(words, chosen[left], pieces, begin)
+        sums = matches.forward(chance, before)
+        windows.append((left, begin, before))
+        begin += WINDOW
+        longer = length[left] > begin
+        left, before = left[longer], sums[-MAX_PIECE:, longer] / matches.whole(sums)[longer]
+    total, following = np.zeros(len(chance)), np.zeros((MAX_PIECE, 0))
+    for left, begin, before in reversed(windows):
+        if begin < windows[-1][1]:  # the last window's are still at hand
+            matches = Matches.find(words, chosen[left], pieces, begin)
+            sums = matches.forward(chance, before)
+        longer, whole, after = length[left] > begin + WINDOW, matches.whole(sums), np.zeros_like(sums)
+        after[-MAX_PIECE:, longer] = following / whole[longer]
+        ended = np.flatnonzero(~longer)
+        after[MAX_PIECE - 1 + matches.length[ended], ended] = counts[left[ended]] / whole[ended]
+        total += matches.backward(chance, sums, after)
+        following = after[:MAX_PIECE]
+    return total
+
+
 def learn_pieces(texts: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarray]:
     """Languages in order, and the probability of each piece in each, from (doc_id, text, lang)."""
     sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
@@ -141,7 +198,7 @@ def learn_pieces(texts: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarra
                     row = part.first_row + part.row
                     for i in range(len(languages)):
                         own = np.flatnonzero(of[row] == i)
-                        total[i] += Matches.find(part, own, pieces).expected(chance[i], counts[row[own]])
+                        total[i] += expected_pieces(part, own, pieces, chance[i], counts[row[own]])
             i, piece = np.nonzero(total)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(i), pa.array(piece), pa.array(total[i, piece])], names=["lang", "piece", "n"]
@@ -172,9 +229,7 @@ class WordScores:
         scores = np.empty((len(hashes), len(self.chance)))
         scores[known] = self.scores[at[known]]
         new = np.flatnonzero(~known)
-        matches = Matches.find(words, first[new], self.pieces)
-        for i, chance in enumerate(self.chance):
-            scores[new, i] = matches.forward(chance)[1]
+        scores[new] = word_logs(words, first[new], self.pieces, self.chance)
         if len(self.hashes) + len(new) > REMEMBERED:
             self.hashes, self.scores = hashes, scores
         else:
