@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondspark.llm.bpe import encode_documents
+from fondspark.llm.divergence import source_divergence
 from fondspark.llm.forest import nearest_neighbours
 from fondspark.llm.language import identify_languages
 from fondspark.llm.mixing import mix_sources
 from fondspark.llm.neardup import near_duplicates
 from fondspark.llm.ngrams import score_documents
+from fondspark.llm.personal import KINDS, find_personal_data
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
 from fondspark.llm.topk import exact_top_k
@@ -96,3 +98,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out)
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_sources_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and which terms each of them overuses."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of strict finds, and all finds by place."""
+    found = find_personal_data(table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
