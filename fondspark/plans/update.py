@@ -9,11 +9,10 @@ table; the outcome table, the new snapshot and the write requests are all
 derived from it, so the merge never runs twice.
 
 A record named by more than ``FOLD_CHUNK_ROWS`` rows is not gathered whole:
-its rows are cut into chunks in sheet order and folded chunk after chunk,
-each round starting from the document the previous round ended with.  Each
-row's outcome depends on every earlier row of its record, so the chunks of
-one record run in sequence, but no task holds more than one chunk of rows and
-the per-row status list never grows past the chunk size.
+its rows are cut into chunks in sheet order, and all chunks are folded at the
+same time.  The document that a chunk starts from comes from the few earlier
+edits that still show in it (see :mod:`fondspark.operators.carryover`), so the
+number of Spark jobs is the same however many rows name one record.
 
 Every step of :func:`run_bulk_update` writes its output to its own folder and
 then a marker.  The first step stores the current versions of the targeted
@@ -27,11 +26,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fondspark.functions import jsonv
 from fondspark.functions.uris import backup_key
+from fondspark.operators import carryover as co
 from fondspark.operators import merge as mg
 from fondspark.operators.common import global_rank, spread
 from fondspark.operators.digital import request_title
@@ -102,10 +102,8 @@ def named_fold_column(corrected: bool, wording: mg.AccessNoteWording) -> Column:
     return _FOLD_CACHE[key]
 
 
-# Most update rows one fold step handles for one record.  A record named by
-# more rows is folded in consecutive chunks of this size, so no task ever
-# holds more than this many of one record's rows, however hot the record.
-FOLD_CHUNK_ROWS = 4096
+# Most update rows of one record that one task folds.
+FOLD_CHUNK_ROWS = 1024
 
 
 def _keyed(updates: DataFrame) -> DataFrame:
@@ -117,43 +115,6 @@ def grouped_edits(updates: DataFrame) -> DataFrame:
     return _keyed(updates).groupBy("uri").agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
 
 
-def edit_chunks(updates: DataFrame, chunk_rows: int = FOLD_CHUNK_ROWS) -> tuple[DataFrame, int]:
-    """Each record's update rows in sheet order, cut into chunks of at most ``chunk_rows``.
-
-    Returns ``(chunks, rounds)``: columns uri, chunk (0-based), n_chunks and
-    edits (sorted structs), and the largest chunk count.  Counting rows per
-    record is a map-side partial aggregate.  Records within the limit are
-    grouped whole; rows of the few records beyond it are numbered with a
-    range-partitioned global sort, which spreads a hot record over many tasks
-    instead of sorting it in one, and then grouped by (record, chunk).
-    """
-    keyed = _keyed(updates)
-    counts = keyed.groupBy("uri").agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n")).first()[0] or 0
-    if largest <= chunk_rows:
-        whole = grouped_edits(updates).withColumn("chunk", F.lit(0)).withColumn("n_chunks", F.lit(1))
-        return whole, 1
-    hot = counts.where(F.col("_n") > chunk_rows).select(
-        "uri", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int").alias("n_chunks"))
-    hot_b = hot
-    cold = (
-        keyed.join(hot_b, "uri", "left_anti").groupBy("uri")
-        .agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
-        .withColumn("chunk", F.lit(0)).withColumn("n_chunks", F.lit(1))
-    )
-    rows = keyed.join(hot_b, "uri").select("uri", "n_chunks", edit_struct().alias("e"))
-    ranked = global_rank(rows, [F.col("uri"), F.col("e.source_file"), F.col("e.row_no")], "_rank")
-    first = ranked.groupBy("uri").agg(F.min("_rank").alias("_first"))
-    chunked = (
-        ranked.join(first, "uri")
-        .withColumn("chunk", F.floor((F.col("_rank") - F.col("_first")) / F.lit(chunk_rows)).cast("int"))
-        .groupBy("uri", "chunk", "n_chunks")
-        .agg(F.array_sort(F.collect_list("e")).alias("edits"))
-    )
-    rounds = -(-largest // chunk_rows)
-    return cold.unionByName(chunked), rounds
-
-
 def target_uris(updates: DataFrame) -> DataFrame:
     """Distinct URIs named by update rows."""
     return updates.where(F.col("archival_object_uri").isNotNull()).select(
@@ -172,33 +133,95 @@ def targeted_snapshot(record_json: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 _CARRIED = ["uri", "lock_version", "system_mtime", "json", "request_title"]
+_TO_FOLD = [*_CARRIED, "_start", "edits", "chunk", "final"]
 
 
-def _fold_round(start: DataFrame, chunk: DataFrame, corrected: bool, wording: mg.AccessNoteWording) -> DataFrame:
-    """Fold one chunk per record, starting from ``_start`` and the running totals in ``start``."""
-    j = spread(start.join(chunk, "uri"), "uri")
-    folded = j.withColumn("_f", named_fold_column(corrected, wording))
+def _fold(rows: DataFrame, corrected: bool, wording: mg.AccessNoteWording) -> DataFrame:
+    """Fold the ``edits`` of each row into the document ``_start``, with totals over these edits alone."""
+    folded = spread(rows, "uri", "chunk").withColumn("_f", named_fold_column(corrected, wording))
     st = F.col("_f.statuses")
-    changed = F.col("_changed") | F.col("_f.changed")
-    last_here = F.try_element_at(F.filter(st, lambda x: x["status"] != "invalid_record"), F.lit(-1))
+    applied = F.filter(st, lambda x: x["status"] != "invalid_record")
+    last = F.try_element_at(applied, F.lit(-1))
     return folded.select(
-        *_CARRIED, "chunk",
-        (F.col("chunk") == F.col("n_chunks") - 1).alias("final"),
-        (F.col("_n_rows") + F.size("edits")).cast("int").alias("n_rows"),
-        (F.col("_n_applied") + F.size(F.filter(st, lambda x: x["status"] != "invalid_record"))).cast("int")
-        .alias("n_applied"),
-        changed.alias("changed"),
-        F.when(changed, F.col("_f.canon")).alias("new_json"),
-        F.col("_f.canon").alias("end_text"),
-        F.coalesce(
-            F.when(last_here.isNotNull(), F.struct(last_here["source_file"].alias("source_file"),
-                                                   last_here["row_no"].alias("row_no"))),
-            F.col("_last"),
-        ).alias("last_applied"),
+        *_CARRIED, "chunk", "final",
+        F.size("edits").alias("n_rows"),
+        F.size(applied).alias("n_applied"),
+        F.col("_f.changed").alias("changed"),
+        F.col("_f.canon").alias("new_json"),
+        F.when(last.isNotNull(), F.struct(last["source_file"].alias("source_file"), last["row_no"].alias("row_no")))
+        .alias("last_applied"),
         st.alias("statuses"),
     )
 
 
+def _limits(base: DataFrame, corrected: bool, wording: mg.AccessNoteWording) -> DataFrame:
+    """Which parts each document never takes, takes once, and adds an item to with every edit."""
+    tried = base.select(*_CARRIED, F.col("json").alias("_start"), F.inline(co.trials()))
+    tried = tried.withColumn("chunk", F.lit(0)).withColumn("final", F.lit(True))
+    found = spread(tried, "uri", "part").withColumn("_f", named_fold_column(corrected, wording)).select(
+        "uri", "part",
+        F.size(F.filter("_f.statuses", lambda x: x["status"] != "invalid_record")).alias("_taken"),
+        (co.list_size(F.col("_f.canon"), F.col("into")) - co.list_size(F.col("json"), F.col("into"))).alias("_added"),
+    )
+
+    def parts(test: Column) -> Column:
+        return F.collect_set(F.when(test, F.col("part")))
+
+    return found.groupBy("uri").agg(
+        parts(F.col("_taken") == 0).alias("refused"), parts(F.col("_taken") == 1).alias("once"),
+        parts((F.col("_added") == 2) & (F.col("part") != "extents")).alias("growing"),
+    )
+
+
+def _with_acceptance(ranked: DataFrame, limits: DataFrame) -> DataFrame:
+    """Rows of hot records with whether the fold will accept them."""
+    written = co.parts_written(F.col("e"))
+    rows = ranked.join(limits, "uri").withColumn("_once", F.array_sort(F.array_intersect(written, "once")))
+    rows = rows.withColumn("_open", ~F.arrays_overlap(written, "refused"))
+    # The first edit of each combination decides; there are at most as many as combinations of parts.
+    firsts = rows.where(F.col("_open") & (F.size("_once") > 0)).groupBy("uri", "_once").agg(F.min("_rank").alias("place"))
+    claims = firsts.groupBy("uri").agg(
+        F.array_sort(F.collect_list(F.struct("place", F.col("_once").alias("parts")))).alias("_claims"))
+    takers = claims.select(F.explode(co.first_takers(F.col("_claims"))).alias("_rank"), F.lit(True).alias("_first"))
+    accepted = F.col("_open") & ((F.size("_once") == 0) | F.col("_first").isNotNull())
+    return rows.join(takers, "_rank", "left").withColumn("accepted", accepted).drop("_once", "_open", "_first")
+
+
+def _hot_chunks(rows: DataFrame, base: DataFrame, chunk_rows: int, corrected: bool,
+                wording: mg.AccessNoteWording) -> DataFrame:
+    """The rows of records named by very many rows, in chunks, each with the document it starts from."""
+    # A range-partitioned order spreads one record over many tasks.
+    ranked = global_rank(rows, [F.col("uri"), F.col("e.source_file"), F.col("e.row_no")], "_rank")
+    span = ranked.groupBy("uri").agg(F.min("_rank").alias("_from"), F.max("_rank").alias("_to"))
+    marked = _with_acceptance(ranked, _limits(base, corrected, wording)).join(span, "uri")
+    chunk = F.floor((F.col("_rank") - F.col("_from")) / F.lit(chunk_rows)).cast("int")
+    last = F.floor((F.col("_to") - F.col("_from")) / F.lit(chunk_rows)).cast("int")
+    edit = F.struct("e.*", "_rank", "accepted")
+    chunks = marked.groupBy("uri", chunk.alias("chunk"), (chunk == last).alias("final"), "growing").agg(
+        F.array_sort(F.collect_list(edit)).alias("edits")).checkpoint(eager=True)
+
+    shown = chunks.select("uri", "chunk", "growing", co.still_showing(F.col("edits"), F.col("growing")).alias("_shown"))
+    earlier = Window.partitionBy("uri").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = shown.withColumn("_before", F.flatten(F.collect_list("_shown").over(earlier))).select(
+        "uri", "chunk", co.still_showing(F.col("_before"), F.col("growing")).alias("edits"))
+    starts = spread(base.withColumn("_start", F.col("json")).join(before, "uri"), "uri", "chunk")
+    starts = starts.withColumn("_f", named_fold_column(corrected, wording)).select(
+        *_CARRIED, "chunk", F.coalesce("_f.canon", "json").alias("_start"))
+    plain = F.transform("edits", lambda e: e.dropFields("_rank", "accepted"))
+    return starts.join(chunks, ["uri", "chunk"]).withColumn("edits", plain).select(*_TO_FOLD)
+
+
+def _running_totals(folded: DataFrame) -> DataFrame:
+    """Totals over a record's chunks so far instead of over each chunk alone."""
+    so_far = Window.partitionBy("uri").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    return folded.withColumns({
+        "n_rows": F.sum("n_rows").over(so_far).cast("int"),
+        "n_applied": F.sum("n_applied").over(so_far).cast("int"),
+        "changed": F.max("changed").over(so_far),
+        "last_applied": F.last("last_applied", ignorenulls=True).over(so_far),
+    })
+
+
 def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFrame, corrected: bool = False,
                wording: mg.AccessNoteWording = mg.AccessNoteWording(),
                chunk_rows: int = FOLD_CHUNK_ROWS) -> DataFrame:
@@ -206,41 +229,31 @@ def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFram
 
     Columns: uri, lock_version, system_mtime, json (as read), request_title,
     chunk, final, n_rows and n_applied (running totals), changed (so far),
-    new_json (when changed), end_text, last_applied, statuses (one per row of
-    the chunk).  The row with ``final`` true carries the record's totals and
-    final document; exploding ``statuses`` over all rows gives one status per
-    update row.
-
-    Chunks run in rounds: round k folds chunk k of every record that has one,
-    starting from the document round k-1 ended with.  With every record under
-    the chunk size, there is a single round and nothing is materialised.
+    new_json (when changed), last_applied, statuses (one per row of the
+    chunk).  The row with ``final`` true carries the record's totals and final
+    document; exploding ``statuses`` over all rows gives one status per update
+    row.  Only records named by more than ``chunk_rows`` rows have more than
+    one chunk.
     """
-    chunks, rounds = edit_chunks(updates, chunk_rows)
     wanted = updates.where(F.coalesce(F.col("use_standard_access_note") == "Y", F.lit(False)))
     needing = snapshot.join(target_uris(wanted), "uri", "left_semi").select("uri", "json")
     titles = request_title(needing, digital_object)
-    base = snapshot.select("uri", "lock_version", "system_mtime", "json").join(titles, "uri", "left")
-    start = base.select(
-        *_CARRIED, F.col("json").alias("_start"), F.lit(0).alias("_n_rows"), F.lit(0).alias("_n_applied"),
-        F.lit(False).alias("_changed"),
-        F.lit(None).cast("struct<source_file:string,row_no:bigint>").alias("_last"),
-    )
-    if rounds == 1:
-        return _fold_round(start, chunks, corrected, wording)
-    chunks = chunks.checkpoint(eager=True)
-    done: list[DataFrame] = []
-    for k in range(rounds):
-        out = _fold_round(start, chunks.where(F.col("chunk") == k), corrected, wording).checkpoint(eager=True)
-        done.append(out)
-        start = out.where(~F.col("final")).select(
-            *_CARRIED, F.col("end_text").alias("_start"), F.col("n_rows").alias("_n_rows"),
-            F.col("n_applied").alias("_n_applied"), F.col("changed").alias("_changed"),
-            F.col("last_applied").alias("_last"),
-        )
-    result = done[0]
-    for d in done[1:]:
-        result = result.unionByName(d)
-    return result
+    base = snapshot.select("uri", "lock_version", "system_mtime", "json").join(titles, "uri", "left").select(*_CARRIED)
+
+    counts = _keyed(updates).groupBy("uri").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > chunk_rows).select("uri")
+    none_hot = hot.isEmpty()
+    hot = hot if none_hot else hot.checkpoint(eager=True)
+    few = updates if none_hot else _keyed(updates).join(hot, "uri", "left_anti")
+    whole = base.join(grouped_edits(few), "uri").withColumns(
+        {"_start": F.col("json"), "chunk": F.lit(0), "final": F.lit(True)}).select(*_TO_FOLD)
+    if none_hot:
+        folded = _fold(whole, corrected, wording)
+    else:
+        rows = _keyed(updates).join(hot, "uri", "left_semi").select("uri", edit_struct().alias("e"))
+        chunks = _hot_chunks(rows, base.join(hot, "uri", "left_semi").checkpoint(eager=True), chunk_rows, corrected, wording)
+        folded = _running_totals(_fold(whole.unionByName(chunks), corrected, wording))
+    return folded.withColumn("new_json", F.when(F.col("changed"), F.col("new_json")))
 
 
 def final_folds(folded: DataFrame) -> DataFrame:

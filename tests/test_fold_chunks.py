@@ -1,4 +1,4 @@
-"""A record named by many update rows is folded in bounded chunks over several rounds.
+"""A record named by many update rows is folded in bounded chunks, all at the same time.
 
 The chunked fold must give exactly what folding each record's rows as one
 sequence gives: the same final document, totals, statuses and write requests.
@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+
+import pytest
 
 from fondspark import SHEET_COLUMNS
 from fondspark.plans.update import final_folds, fold_edits, outcomes_from, update_requests
@@ -98,3 +101,68 @@ def test_chunked_fold_results(spark):
     assert status[("a_update.csv", 9, HOT)] == "invalid_record"
     assert status[("y_update.csv", 0, MISSING)] == "not_found"
     assert status[("b_update.csv", 1, HOT)] == "unchanged" and len(status) == 20
+
+
+def random_inputs(spark, dice, records=40, rows_each=14):
+    """Documents in every state that changes what an edit does, and rows that write any parts of them."""
+    types = ["scopecontent", "arrangement", "processinfo", "otherfindaid", "accessrestrict"]
+    documents, rows = [], []
+    for i in range(records):
+        notes = [note(t, dice.choice("ab")) for t in types for _ in range(dice.choice([0, 0, 1, 1, 2]))]
+        if dice.random() < 0.3:
+            notes.append({"subnotes": []})
+        if notes and dice.random() < 0.2:
+            notes[0]["subnotes"] = []
+        if dice.random() < 0.2:
+            notes.append({**note("accessrestrict", "r"), "rights_restriction": dice.choice([{"begin": "1", "k": 2}, "none"])})
+        document = {
+            "title": "a", "notes": notes, "dates": [{"label": str(k)} for k in range(dice.randint(0, 3))],
+            "extents": [{"number": str(k)} for k in range(dice.randint(0, 3))],
+        }
+        for key in ("notes", "dates", "extents"):
+            if dice.random() < 0.08:
+                del document[key]
+        uri = f"/repositories/2/archival_objects/{i}"
+        documents.append((uri, 1, T0, json.dumps(document) if dice.random() < 0.95 else "[1]"))
+        for row_no in range(rows_each):
+            cells = {}
+            for names in (
+                ["title"], ["extent_number_1", "extent_type_1", "extent_portion_1"], ["extent_number_2", "extent_type_2", "extent_portion_2"],
+                ["date_type", "date_label"], ["scope_content"], ["arrangement"], ["process_info"], ["other_find_aid"], ["access_restrict"],
+            ):
+                if dice.random() < 0.17:
+                    cells |= {name: dice.choice("abc") for name in names}
+            for name in ("machine_actionable_restriction_type", "timebound_restriction_begin_date", "timebound_restriction_end_date"):
+                if dice.random() < 0.4:
+                    cells[name] = dice.choice("xyz")
+            if dice.random() < 0.05:
+                cells["use_standard_access_note"] = "Y"
+            rows.append(edit(uri, row_no, dice.choice(["a_update.csv", "b_update.csv"]), **cells))
+    records = spark.createDataFrame(documents, TABLE_SCHEMAS["record_json"])
+    objects = spark.createDataFrame([], TABLE_SCHEMAS["digital_object"])
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["edit_row"]), refresh_record_snapshot(records), objects
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_chunks_equal_one_sequence_on_random_records(spark, corrected):
+    inputs = random_inputs(spark, random.Random(11 + corrected))
+    whole = fold_edits(*inputs, corrected).cache()
+    chunked = fold_edits(*inputs, corrected, chunk_rows=3).cache()
+    assert chunked.groupBy("uri").count().where("count = 5").count() == 40
+    cols = ["uri", "n_rows", "n_applied", "changed", "new_json", "last_applied"]
+    assert_same(spark_rows(final_folds(chunked), cols), spark_rows(final_folds(whole), cols))
+    assert_same(spark_rows(outcomes_from(chunked, inputs[0])), spark_rows(outcomes_from(whole, inputs[0])))
+
+
+def test_jobs_do_not_grow_with_the_hottest_record(spark):
+    edits, snap, dobj = inputs(spark)
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(chunk_rows):
+        group = f"chunks of {chunk_rows}"
+        spark.sparkContext.setJobGroup(group, group)
+        fold_edits(edits, snap, dobj, chunk_rows=chunk_rows).collect()
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(tracker.getJobIdsForGroup(group))
+
+    assert jobs(1) <= jobs(6) + 2
