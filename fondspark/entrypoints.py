@@ -31,11 +31,14 @@ from fondspark.plans import steps
 from fondspark.plans.export import export_edit_sheet as export_sheet
 from fondspark.plans.export import export_collections, export_collections_to_csv, export_frame, export_to_csv
 from fondspark.plans.update import RunPaths, final_folds, fold_edits as fold, run_bulk_update
+from fondspark.plans.versioned import PreparedRuns, run_each_sheet, undo_run
 from fondspark.session import new_output_dir
 from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.records import merge_into_snapshot, read_records as summarise, refresh_record_snapshot
 from fondspark.sources.records import store_snapshot, stored_snapshot, sync_changes
+from fondspark.sources.sheetfiles import FILE_SCHEMA, start_intake
 from fondspark.sources.sheets import read_edit_sheet, sheet_encoding, sheet_files
+from fondspark.sources.versions import RecordStore
 
 TABLE_NAMES = ("enumeration_value", "resource", "archival_object", "object_date", "extent", "note",
                "object_instance", "digital_object")
@@ -535,3 +538,54 @@ def access_review_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restriction_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.restriction_expiry(restriction_index(spark, tables_dir))
+
+
+# -- runs on a store that keeps every version ---------------------------------
+
+
+def _version_store(cat: Catalogue) -> RecordStore:
+    """A store that starts from the current records."""
+    return RecordStore.create(cat.spark, new_output_dir(cat.spark, "versions"), _snapshot(cat))
+
+
+def undo_sheet_run(spark: SparkSession, tables_dir: str, sheet: str | None = None) -> DataFrame:
+    """Run each update sheet by itself, then undo the run of one, by default the first, but for later changes."""
+    cat = _cat(spark, tables_dir)
+    store = _version_store(cat)
+    names = run_each_sheet(store, _updates(cat), cat.digital_object)
+    return undo_run(store, sheet or names[0]).select("uri", "status", "lock_version", "json")
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run each script-made sheet by itself and list every version that each record had."""
+    cat = _cat(spark, tables_dir)
+    store = _version_store(cat)
+    run_each_sheet(store, ed.rows_for(cat.bulk_edit_row, "update"), cat.digital_object)
+    store.compact()
+    return store.history().select("uri", "lock_version", "written_by", "replaced_by", "json")
+
+
+def concurrent_edit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs that read the same records and commit in turn; the second repeats its rows on what the first left."""
+    cat = _cat(spark, tables_dir)
+    store = _version_store(cat)
+    sheets = {"first": _updates(cat), "second": ed.rows_for(cat.bulk_edit_row, "update")}
+    for run in [PreparedRuns(store, rows, cat.digital_object, name) for name, rows in sheets.items()]:
+        run.commit_or_repeat()
+    by_run = F.array_sort(F.collect_list(F.struct("number", "run")))
+    return store.changes().groupBy("uri").agg(
+        F.transform(by_run, lambda r: r["run"]).alias("changed_by"), F.max("lock_version").alias("lock_version"),
+        F.max_by("json", "number").alias("json"),
+    )
+
+
+# -- sheet files ---------------------------------------------------------------
+
+
+def take_in_sheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in handed-in sheet files as a stream: the rows of all files that weren't refused."""
+    out = new_output_dir(spark, "intake")
+    # The pattern lets the table be one file or a folder of files.
+    files = spark.readStream.schema(FILE_SCHEMA).parquet(f"{tables_dir}/sheet_file.parquet*")
+    start_intake(files, out, f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/rows").drop("batch")

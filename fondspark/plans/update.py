@@ -8,9 +8,8 @@ that some row asks a standard note for.  The fold is written once to a staged
 table; the outcome table, the new snapshot and the write requests are all
 derived from it, so the merge never runs twice.
 
-A record named by more than ``FOLD_CHUNK_ROWS`` rows is not gathered whole:
-its rows are cut into chunks in sheet order, and all chunks are folded at the
-same time.  The document that a chunk starts from comes from the few earlier
+A record named by thousands of rows is not gathered whole: its rows are cut
+into chunks in sheet order, and all chunks are folded at the same time.  The document that a chunk starts from comes from the few earlier
 edits that still show in it (see :mod:`fondspark.operators.carryover`), so the
 number of Spark jobs is the same however many rows name one record.
 
@@ -102,8 +101,9 @@ def named_fold_column(corrected: bool, wording: mg.AccessNoteWording) -> Column:
     return _FOLD_CACHE[key]
 
 
-# Most update rows of one record that one task folds.
+# Update rows of one record that a task folds, once the record has so many rows that splitting them pays.
 FOLD_CHUNK_ROWS = 1024
+SPLIT_FROM_CHUNKS = 4
 
 
 def _keyed(updates: DataFrame) -> DataFrame:
@@ -187,18 +187,20 @@ def _with_acceptance(ranked: DataFrame, limits: DataFrame) -> DataFrame:
     return rows.join(takers, "_rank", "left").withColumn("accepted", accepted).drop("_once", "_open", "_first")
 
 
-def _hot_chunks(rows: DataFrame, base: DataFrame, chunk_rows: int, corrected: bool,
+def _hot_chunks(rows: DataFrame, base: DataFrame, chunk_rows: int, by_sheet: bool, corrected: bool,
                 wording: mg.AccessNoteWording) -> DataFrame:
-    """The rows of records named by very many rows, in chunks, each with the document it starts from."""
+    """The rows of some records in chunks, each with the document it starts from."""
     # A range-partitioned order spreads one record over many tasks.
     ranked = global_rank(rows, [F.col("uri"), F.col("e.source_file"), F.col("e.row_no")], "_rank")
     span = ranked.groupBy("uri").agg(F.min("_rank").alias("_from"), F.max("_rank").alias("_to"))
     marked = _with_acceptance(ranked, _limits(base, corrected, wording)).join(span, "uri")
-    chunk = F.floor((F.col("_rank") - F.col("_from")) / F.lit(chunk_rows)).cast("int")
-    last = F.floor((F.col("_to") - F.col("_from")) / F.lit(chunk_rows)).cast("int")
-    edit = F.struct("e.*", "_rank", "accepted")
-    chunks = marked.groupBy("uri", chunk.alias("chunk"), (chunk == last).alias("final"), "growing").agg(
-        F.array_sort(F.collect_list(edit)).alias("edits")).checkpoint(eager=True)
+    piece = [F.floor((F.col("_rank") - F.col("_from")) / F.lit(chunk_rows))] + ([F.col("e.source_file")] if by_sheet else [])
+    chunks = marked.groupBy("uri", "growing", "_from", "_to", *piece).agg(
+        F.array_sort(F.collect_list(F.struct("e.*", "_rank", "accepted"))).alias("edits"),
+        F.min("_rank").alias("_first"), F.max("_rank").alias("_last"))
+    chunks = chunks.select(
+        "uri", "growing", "edits", (F.col("_first") - F.col("_from")).alias("chunk"), (F.col("_last") == F.col("_to")).alias("final")
+    ).checkpoint(eager=True)
 
     shown = chunks.select("uri", "chunk", "growing", co.still_showing(F.col("edits"), F.col("growing")).alias("_shown"))
     earlier = Window.partitionBy("uri").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -224,34 +226,39 @@ def _running_totals(folded: DataFrame) -> DataFrame:
 
 def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFrame, corrected: bool = False,
                wording: mg.AccessNoteWording = mg.AccessNoteWording(),
-               chunk_rows: int = FOLD_CHUNK_ROWS) -> DataFrame:
+               chunk_rows: int = FOLD_CHUNK_ROWS, by_sheet: bool = False) -> DataFrame:
     """One row per targeted current record and chunk of its rows: the document after the chunk.
 
+    With ``by_sheet`` no chunk holds rows of two sheet files, so the document after each sheet can be read off.
+
     Columns: uri, lock_version, system_mtime, json (as read), request_title,
-    chunk, final, n_rows and n_applied (running totals), changed (so far),
+    chunk (place of its first row), final, n_rows and n_applied (running totals), changed (so far),
     new_json (when changed), last_applied, statuses (one per row of the
     chunk).  The row with ``final`` true carries the record's totals and final
     document; exploding ``statuses`` over all rows gives one status per update
-    row.  Only records named by more than ``chunk_rows`` rows have more than
-    one chunk.
+    row.  Only records named by more than ``SPLIT_FROM_CHUNKS`` times
+    ``chunk_rows`` rows have more than one chunk.
     """
     wanted = updates.where(F.coalesce(F.col("use_standard_access_note") == "Y", F.lit(False)))
     needing = snapshot.join(target_uris(wanted), "uri", "left_semi").select("uri", "json")
     titles = request_title(needing, digital_object)
     base = snapshot.select("uri", "lock_version", "system_mtime", "json").join(titles, "uri", "left").select(*_CARRIED)
 
-    counts = _keyed(updates).groupBy("uri").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > chunk_rows).select("uri")
+    named = _keyed(updates).groupBy("uri")
+    counts = named.agg(F.count(F.lit(1)).alias("_n"), (F.min("source_file") < F.max("source_file")).alias("_sheets"))
+    split = F.col("_n") > SPLIT_FROM_CHUNKS * chunk_rows
+    hot = counts.where(split | F.col("_sheets") if by_sheet else split).select("uri")
     none_hot = hot.isEmpty()
     hot = hot if none_hot else hot.checkpoint(eager=True)
     few = updates if none_hot else _keyed(updates).join(hot, "uri", "left_anti")
     whole = base.join(grouped_edits(few), "uri").withColumns(
-        {"_start": F.col("json"), "chunk": F.lit(0), "final": F.lit(True)}).select(*_TO_FOLD)
+        {"_start": F.col("json"), "chunk": F.lit(0).cast("bigint"), "final": F.lit(True)}).select(*_TO_FOLD)
     if none_hot:
         folded = _fold(whole, corrected, wording)
     else:
         rows = _keyed(updates).join(hot, "uri", "left_semi").select("uri", edit_struct().alias("e"))
-        chunks = _hot_chunks(rows, base.join(hot, "uri", "left_semi").checkpoint(eager=True), chunk_rows, corrected, wording)
+        hot_base = base.join(hot, "uri", "left_semi").checkpoint(eager=True)
+        chunks = _hot_chunks(rows, hot_base, chunk_rows, by_sheet, corrected, wording)
         folded = _running_totals(_fold(whole.unionByName(chunks), corrected, wording))
     return folded.withColumn("new_json", F.when(F.col("changed"), F.col("new_json")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -101,6 +102,35 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless one of that name exists; of several writers, one succeeds.
+
+    The text is moved into place whole, which HDFS does in one step.  A store without such a move, like most object
+    stores, gives no such promise.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
+    write_text_file(spark, draft, text)
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+    keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs.Options, "Rename"), 0)
+    try:
+        files.rename(source, target, keep)
+    except Py4JJavaError as error:
+        if "AlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        files.delete(source, False)
+        return False
+    return True
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, in order; none if it doesn't exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_text_file`, or None.
 

@@ -1,26 +1,27 @@
 """Process edit sheets continuously as files arrive in a folder.
 
-Each micro-batch takes one new sheet file (``maxFilesPerTrigger=1``), numbers
-its rows and runs the bulk update against the snapshot left by the previous
-batch.  The batch's run id is derived from the stream's batch id and every
-step of the run leaves a marker, so a batch replayed after a restart skips
-work already committed and never applies an edit twice; the snapshot a batch
-reads is recorded on its first attempt and reused on replay.
+Each micro-batch takes one new sheet file (``maxFilesPerTrigger=1``), binds its
+cells by the file's own header and runs the bulk update against the snapshot
+left by the previous batch.  Malformed rows and refused files never reach a
+record; they are set aside under ``quarantine`` and ``refused``.  The batch's
+run id is derived from the stream's batch id and every step of the run leaves a
+marker, so a batch replayed after a restart skips work already committed and
+never applies an edit twice; the snapshot a batch reads is recorded on its
+first attempt and reused on replay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from fondspark import SHEET_COLUMNS
 from fondspark.plans.update import run_bulk_update
 from fondspark.session import path_exists, read_text_file, write_text_file
+from fondspark.sources.sheetfiles import PARSED, malformed_rows, parse_sheets, refused_files, sheet_rows
 from fondspark.sources.sheets import DEFAULT_ENCODING, decoded_name
 
-SHEET_FILE_SCHEMA = StructType([StructField(c, StringType(), True) for c in SHEET_COLUMNS])
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 CURRENT_POINTER = "_CURRENT_SNAPSHOT"
 
 
@@ -33,14 +34,8 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, initial_snapshot: s
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``source_dir``; ``initial_snapshot`` is a parquet record snapshot."""
     root = source_dir.rstrip("/")
-    stream = (
-        spark.readStream.schema(SHEET_FILE_SCHEMA)
-        .option("header", "true").option("multiLine", "true").option("escape", '"').option("encoding", encoding)
-        .option("enforceSchema", "false")  # a file with other or reordered headers stops the stream, not the wrong cells
-        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
-        .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
-    )
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    stream = reader.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).load(root).select("path", "content")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run_id = _run_id(batch_id)
@@ -50,10 +45,13 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, initial_snapshot: s
             source = read_text_file(spark, f"{out_root}/{CURRENT_POINTER}") or initial_snapshot
             write_text_file(spark, marker, source.strip())
         source = source.strip()
-        rel = F.regexp_extract(decoded_name(F.col("_file")), r"^.*?" + _path_tail(root) + r"/(.*)$", 1)
-        numbered = batch.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-            "row_no", (F.row_number().over(Window.partitionBy("_file").orderBy("_mid")) - 1).cast("bigint"))
-        rows = numbered.select(rel.alias("source_file"), "row_no", *SHEET_COLUMNS)
+        name = F.regexp_extract(decoded_name(F.col("path")), r"^.*?" + _path_tail(root) + r"/(.*)$", 1)
+        parsed_path = f"{out_root}/parsed/{run_id}"
+        parse_sheets(batch.withColumn("path", name), encoding).write.mode("overwrite").parquet(parsed_path)
+        parsed = spark.read.schema(PARSED).parquet(parsed_path)
+        refused_files(parsed).write.mode("overwrite").parquet(f"{out_root}/refused/{run_id}")
+        malformed_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine/{run_id}")
+        rows = sheet_rows(parsed).where("not malformed").drop("malformed")
         records = spark.read.parquet(source).select("uri", "lock_version", "system_mtime", "json")
         paths = run_bulk_update(spark, rows, records, digital_object, out_root, run_id, updates=rows)
         write_text_file(spark, f"{out_root}/{CURRENT_POINTER}", paths.snapshot)

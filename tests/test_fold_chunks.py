@@ -165,4 +165,4 @@ def test_jobs_do_not_grow_with_the_hottest_record(spark):
         spark.sparkContext.setJobGroup("other", "other")
         return len(tracker.getJobIdsForGroup(group))
 
-    assert jobs(1) <= jobs(6) + 2
+    assert jobs(1) <= jobs(3) + 2
