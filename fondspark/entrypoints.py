@@ -23,8 +23,10 @@ from fondspark.operators import export as ex
 from fondspark.operators import hierarchy as hi
 from fondspark.operators import profile as pf
 from fondspark.operators import responses as rs
+from fondspark.operators import search as se
 from fondspark.operators import sheetcheck as sc
 from fondspark.operators.merge import new_record as skeleton
+from fondspark.operators.verify import verify_edits
 from fondspark.plans import create as cr
 from fondspark.plans import jobs
 from fondspark.plans import steps
@@ -35,7 +37,7 @@ from fondspark.plans.versioned import PreparedRuns, run_each_sheet, undo_run
 from fondspark.session import new_output_dir
 from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.records import merge_into_snapshot, read_records as summarise, refresh_record_snapshot
-from fondspark.sources.records import store_snapshot, stored_snapshot, sync_changes
+from fondspark.sources.records import has_snapshot, store_snapshot, stored_snapshot, sync_changes
 from fondspark.sources.sheetfiles import FILE_SCHEMA, start_intake
 from fondspark.sources.sheets import read_edit_sheet, sheet_encoding, sheet_files
 from fondspark.sources.versions import RecordStore
@@ -202,10 +204,10 @@ def oversized_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_edit_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export, write as CSV (ISO-8859-1 unless a cell needs UTF-8), read back cell for cell."""
+    """Export, write as one CSV file (ISO-8859-1 unless a cell needs UTF-8), read back cell for cell."""
     sheet = export_sheet(_cat(spark, tables_dir))
     out = f"{new_output_dir(spark, 'sheet')}/sheet"
-    used = export_to_csv(sheet, out)
+    used = export_to_csv(sheet, out, one_file=True)
     back = read_edit_sheet(spark, sheet_files(spark, out), sheet_encoding(spark, out))
     rows = sheet.select("archival_object_uri", "sheet_row")
     j = back.drop("source_file", "row_no", "malformed").join(rows, "archival_object_uri")
@@ -223,13 +225,15 @@ def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- records and digital objects --------------------------------------------
 
 
-def refresh_record_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reduce the document export to the current snapshot and store it, merged by uri."""
+def refresh_record_snapshot_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Reduce the document export to the current snapshot and merge it by uri into the one stored in ``folder``.
+
+    Without a folder, a new one is made.
+    """
     cat = _cat(spark, tables_dir)
-    out = f"{new_output_dir(spark, 'snapshot')}/current"
-    stored = spark.createDataFrame([], cat.record_json.schema)
-    merge_into_snapshot(stored, cat.record_json).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    folder = folder or new_output_dir(spark, "snapshot")
+    stored = stored_snapshot(spark, folder) if has_snapshot(spark, folder) else spark.createDataFrame([], cat.record_json.schema)
+    return store_snapshot(spark, folder, merge_into_snapshot(stored, cat.record_json))
 
 
 def sync_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -589,3 +593,37 @@ def take_in_sheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = spark.readStream.schema(FILE_SCHEMA).parquet(f"{tables_dir}/sheet_file.parquet*")
     start_intake(files, out, f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/rows").drop("batch")
+
+
+# -- checks and searches --------------------------------------------------------
+
+
+def verify_edit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the script-made update sheets, then check that the records hold what each accepted row asked for."""
+    cat = _cat(spark, tables_dir)
+    updates = ed.rows_for(cat.bulk_edit_row, "update")
+    p = run_bulk_update(spark, cat.bulk_edit_row, cat.record_json, cat.digital_object, new_output_dir(spark, "verified"), "verified")
+    return verify_edits(updates, spark.read.parquet(p.outcomes), spark.read.parquet(p.folded))
+
+
+def note_text_search(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("interview", "audio")) -> DataFrame:
+    """Objects with a note that holds all the given words."""
+    cat = _cat(spark, tables_dir)
+    return se.search_notes(se.note_words(cat.note), cat.archival_object, list(words))
+
+
+def repeated_create_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create rows that would make the same record again."""
+    return se.repeated_rows(ed.rows_for(_cat(spark, tables_dir).bulk_edit_row, "create"))
+
+
+def holdings_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total extent of file-level objects per collection and unit."""
+    cat = _cat(spark, tables_dir)
+    return se.holdings_by_unit(cat.archival_object, cat.extent, cat.enumeration_value)
+
+
+def publish_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published objects that an ancestor or a note of theirs hides in part."""
+    cat = _cat(spark, tables_dir)
+    return hi.publish_flag_audit(cat.archival_object, cat.note)

@@ -21,6 +21,26 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+#: Rows of one key from which a lookup deals them over several tasks, and over how many.
+HOT_KEY_ROWS = 10_000
+SALTS = 64
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left join of ``rows`` to a table with unique keys, in which no task gets all rows of a hot key.
+
+    Rows of a key named by more than ``hot_rows`` rows are dealt over ``SALTS`` copies of that key's entry.  There are
+    few such keys, at most one for every ``hot_rows`` rows.
+    """
+    hot = rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot"))
+    # Spark sends the short list of hot keys to all tasks, so this join moves no rows.
+    deal = F.when(F.col("_hot"), (F.monotonically_increasing_id() % SALTS).cast("int")).otherwise(F.lit(0)).alias("_salt")
+    dealt = rows.join(hot, key, "left").select(*rows.columns, deal)
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    entries = table.join(hot, key, "left").select(*table.columns, F.explode(copies).alias("_salt"))
+    return dealt.join(entries, [key, "_salt"], "left").drop("_salt")
+
+
 def distinct_concat(value: Column, sep: str = "; ") -> Column:
     """Aggregate: distinct non-NULL values sorted by code point and joined; NULL when none."""
     values = F.array_sort(F.collect_set(value))

@@ -2,8 +2,8 @@
 
 A record's instances may point at digital objects.  Their titles feed the
 subject line of the standard access note.  Links are exploded into one row per
-instance, joined to the digital objects by URI (a shuffle join: the digital
-object table grows with the catalogue), and summarised back per record.
+instance, joined to the digital objects by URI (a shuffle join that splits an
+object named by very many links), and summarised back per record.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fondspark.functions import jsonv
 from fondspark.functions.uris import digital_object_uri
+from fondspark.operators.common import lookup
 from fondspark.operators.merge import AccessNoteWording, STANDARD_RESTRICTION_TYPE, standard_note_text
 
 
@@ -30,9 +31,9 @@ def lookup_digital_objects(snapshot: DataFrame, digital_object: DataFrame) -> Da
         "uri", F.col("pos").cast("int").alias("pos"),
         jsonv.as_string(F.try_variant_get(F.col("_i"), "$.digital_object.ref", "variant")).alias("ref"),
     ).where(F.col("ref").isNotNull())
-    dobj = digital_object_titles(digital_object).dropDuplicates(["_do_uri"])
-    joined = refs.join(dobj, refs["ref"] == dobj["_do_uri"], "left")
-    return joined.select("uri", "pos", "ref", F.col("_do_uri").isNotNull().alias("found"), F.col("_do_title").alias("title"))
+    titles = digital_object_titles(digital_object).dropDuplicates(["_do_uri"])
+    titles = titles.select(F.col("_do_uri").alias("ref"), F.lit(True).alias("_found"), F.col("_do_title").alias("title"))
+    return lookup(refs, titles, "ref").select("uri", "pos", "ref", F.coalesce("_found", F.lit(False)).alias("found"), "title")
 
 
 def title_range(links: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fondspark import SHEET_COLUMNS
 from fondspark.functions.cells import not_blank
+from fondspark.operators.common import lookup
 from fondspark.operators.merge import access_mode, date_gate, extent_gate
 
 
@@ -70,10 +71,7 @@ def edit_gates(edit_row: DataFrame) -> DataFrame:
 
 def lookup_records(updates: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Pair each update row with the current record its URI names exactly."""
-    snap = snapshot.select(F.col("uri").alias("_uri"), F.col("lock_version").alias("_lv"), F.col("valid").alias("_valid"))
-    j = updates.join(snap, updates["archival_object_uri"] == snap["_uri"], "left")
-    found = F.col("_uri").isNotNull()
-    return j.select(
-        "source_file", "row_no", F.col("archival_object_uri").alias("uri"), found.alias("found"),
-        F.col("_lv").alias("lock_version"), F.col("_valid").alias("valid"),
-    )
+    found = snapshot.select("uri", F.lit(True).alias("_found"), "lock_version", "valid")
+    rows = updates.select("source_file", "row_no", F.col("archival_object_uri").alias("uri"))
+    return lookup(rows, found, "uri").select(
+        "source_file", "row_no", "uri", F.coalesce("_found", F.lit(False)).alias("found"), "lock_version", "valid")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fondspark.functions.uris import object_uri
 from fondspark.session import work_dir
 
 
@@ -74,45 +75,62 @@ def hierarchy_paths(ao: DataFrame) -> DataFrame:
     )
 
 
+def publish_flag_audit(ao: DataFrame, note: DataFrame) -> DataFrame:
+    """Published objects with an unpublished ancestor or an unpublished note of their own."""
+    hidden = nearest_marked(ao.select("id", "parent_id", (~F.col("publish")).alias("marked"), F.lit(None).cast("string").alias("label")))
+    notes = note.where(~F.col("publish")).groupBy(F.col("archival_object_id").alias("id")).agg(F.count("*").alias("_notes"))
+    found = ao.where("publish").join(hidden, "id", "left").join(notes, "id", "left")
+    return found.where("marked_id is not null or _notes is not null").select(
+        "id", object_uri(F.col("repo_id"), F.col("id")).alias("uri"), F.col("marked_id").alias("hidden_ancestor_id"),
+        F.coalesce("_notes", F.lit(0)).cast("bigint").alias("n_hidden_notes"))
+
+
 def series_ancestor(ao: DataFrame, enum: DataFrame) -> DataFrame:
     """The nearest ancestor (not the object itself) whose level is exactly 'series'."""
     series = enum.where(F.col("value") == "series").select(F.col("id").alias("_sid"))
     marked = ao.join(series, ao["level_id"] == series["_sid"], "left").select(
-        "id", "parent_id", "component_id", F.col("_sid").isNotNull().alias("is_series")
-    )
-    par = marked.select(F.col("id").alias("_p"), F.col("is_series").alias("_ps"), F.col("component_id").alias("_pc"))
-    j = marked.join(par, marked["parent_id"] == par["_p"], "left")
+        "id", "parent_id", F.col("_sid").isNotNull().alias("marked"), F.col("component_id").alias("label"))
+    return nearest_marked(marked).withColumnsRenamed({"marked_id": "series_id", "marked_label": "series_component_id"})
+
+
+def nearest_marked(nodes: DataFrame) -> DataFrame:
+    """The nearest marked ancestor of each object, not the object itself, and that ancestor's label.
+
+    ``nodes`` has id, parent_id, marked and label.
+    """
+    par = nodes.select(F.col("id").alias("_p"), F.col("marked").alias("_ps"), F.col("label").alias("_pc"))
+    j = nodes.join(par, nodes["parent_id"] == par["_p"], "left")
     stop = F.col("parent_id").isNull() | F.col("_p").isNull()
     found = ~stop & F.col("_ps")
     init = j.select(
         "id",
         F.when(stop | found, F.lit(None).cast("bigint")).otherwise(F.col("parent_id")).alias("ptr"),
         (stop | found).alias("done"),
-        F.when(found, F.col("parent_id")).alias("series_id"),
-        F.when(found, F.col("_pc")).alias("series_component_id"),
+        F.when(found, F.col("parent_id")).alias("marked_id"),
+        F.when(found, F.col("_pc")).alias("marked_label"),
     )
 
     def advance(s: DataFrame) -> DataFrame:
         done = s.where("done")
         todo = s.where(~F.col("done"))
         t = s.select(F.col("id").alias("_t"), F.col("ptr").alias("_tp"), F.col("done").alias("_tdone"),
-                     F.col("series_id").alias("_ts"), F.col("series_component_id").alias("_tc"))
+                     F.col("marked_id").alias("_ts"), F.col("marked_label").alias("_tc"))
         k = todo.join(t, todo["ptr"] == t["_t"])
         moved = k.select(
             "id",
             F.when(F.col("_tdone"), F.lit(None).cast("bigint")).otherwise(F.col("_tp")).alias("ptr"),
             F.col("_tdone").alias("done"),
-            F.col("_ts").alias("series_id"),
-            F.col("_tc").alias("series_component_id"),
+            F.col("_ts").alias("marked_id"),
+            F.col("_tc").alias("marked_label"),
         )
         return done.unionByName(moved)
 
     final = _iterate(init, advance)
     # Jumping round a cycle can come back to the object itself; the walk stops
     # at that repeat instead, and the object is never its own candidate.
-    found = F.col("done") & ~F.col("series_id").eqNullSafe(F.col("id"))
+    found = F.col("done") & ~F.col("marked_id").eqNullSafe(F.col("id"))
     return final.select(
         "id",
-        F.when(found, F.col("series_id")).alias("series_id"),
-        F.when(found, F.col("series_component_id")).alias("series_component_id"),
+        F.when(found, F.col("marked_id")).alias("marked_id"),
+        F.when(found, F.col("marked_label")).alias("marked_label"),
     )

@@ -130,11 +130,11 @@ def export_collections_to_csv(sheets: DataFrame, path: str, encoding: str = DEFA
                             partition_by="collection_id")
 
 
-def export_to_csv(sheet: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> str:
+def export_to_csv(sheet: DataFrame, path: str, encoding: str = DEFAULT_ENCODING, one_file: bool = False) -> str:
     """Write an exported sheet as CSV in ``sheet_row`` order; returns the encoding used.
 
     The export comes out of the sibling rank already range-partitioned in
     ``sheet_row`` order, so parts are written in order without another sort
     across the cluster.
     """
-    return write_edit_sheet(sheet, path, encoding, order_by="sheet_row", range_partitioned=True)
+    return write_edit_sheet(sheet, path, encoding, order_by="sheet_row", range_partitioned=True, one_file=one_file)

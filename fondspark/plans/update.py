@@ -112,7 +112,7 @@ def _keyed(updates: DataFrame) -> DataFrame:
 
 def grouped_edits(updates: DataFrame) -> DataFrame:
     """Update rows with a URI, grouped per URI and sorted by (source_file, row_no)."""
-    return _keyed(updates).groupBy("uri").agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
+    return spread(_keyed(updates), "uri").groupBy("uri").agg(F.array_sort(F.collect_list(edit_struct())).alias("edits"))
 
 
 def target_uris(updates: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ _TO_FOLD = [*_CARRIED, "_start", "edits", "chunk", "final"]
 
 def _fold(rows: DataFrame, corrected: bool, wording: mg.AccessNoteWording) -> DataFrame:
     """Fold the ``edits`` of each row into the document ``_start``, with totals over these edits alone."""
-    folded = spread(rows, "uri", "chunk").withColumn("_f", named_fold_column(corrected, wording))
+    folded = rows.withColumn("_f", named_fold_column(corrected, wording))
     st = F.col("_f.statuses")
     applied = F.filter(st, lambda x: x["status"] != "invalid_record")
     last = F.try_element_at(applied, F.lit(-1))
@@ -210,7 +210,7 @@ def _hot_chunks(rows: DataFrame, base: DataFrame, chunk_rows: int, by_sheet: boo
     starts = starts.withColumn("_f", named_fold_column(corrected, wording)).select(
         *_CARRIED, "chunk", F.coalesce("_f.canon", "json").alias("_start"))
     plain = F.transform("edits", lambda e: e.dropFields("_rank", "accepted"))
-    return starts.join(chunks, ["uri", "chunk"]).withColumn("edits", plain).select(*_TO_FOLD)
+    return spread(starts.join(chunks, ["uri", "chunk"]), "uri", "chunk").withColumn("edits", plain).select(*_TO_FOLD)
 
 
 def _running_totals(folded: DataFrame) -> DataFrame:
@@ -242,7 +242,9 @@ def fold_edits(updates: DataFrame, snapshot: DataFrame, digital_object: DataFram
     wanted = updates.where(F.coalesce(F.col("use_standard_access_note") == "Y", F.lit(False)))
     needing = snapshot.join(target_uris(wanted), "uri", "left_semi").select("uri", "json")
     titles = request_title(needing, digital_object)
-    base = snapshot.select("uri", "lock_version", "system_mtime", "json").join(titles, "uri", "left").select(*_CARRIED)
+    # Documents are dealt out once; titles and grouped rows come to them.
+    documents = spread(snapshot.select("uri", "lock_version", "system_mtime", "json"), "uri")
+    base = documents.join(titles, "uri", "left").select(*_CARRIED)
 
     named = _keyed(updates).groupBy("uri")
     counts = named.agg(F.count(F.lit(1)).alias("_n"), (F.min("source_file") < F.max("source_file")).alias("_sheets"))

@@ -74,6 +74,11 @@ def store_snapshot(spark: SparkSession, folder: str, snapshot: DataFrame) -> Dat
     return spark.read.parquet(path)
 
 
+def has_snapshot(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`store_snapshot` has left a snapshot in ``folder``."""
+    return read_text_file(spark, f"{folder}/{CURRENT_POINTER}") is not None
+
+
 def stored_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot that the last :func:`store_snapshot` left in ``folder``."""
     path = read_text_file(spark, f"{folder}/{CURRENT_POINTER}")

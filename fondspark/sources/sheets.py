@@ -13,6 +13,7 @@ requested encoding, so that nothing is silently replaced.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,7 +57,7 @@ def _csv_reader(spark: SparkSession, encoding: str):
 def file_headers(spark: SparkSession, paths: list[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The header line of each CSV file, found in one distributed pass."""
     lines = (
-        spark.read.option("recursiveFileLookup", "true").text(paths)
+        spark.read.option("recursiveFileLookup", "true").text([_exact(path) for path in paths])
         .select(F.input_file_name().alias("file"), F.col("value"), F.monotonically_increasing_id().alias("_mid"))
     )
     return lines.groupBy("file").agg(F.min_by("value", "_mid").alias("header"))
@@ -78,6 +79,11 @@ def _split_header(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
+def _exact(path: str) -> str:
+    """The path as a pattern that matches only itself, also if it holds brackets or stars."""
+    return re.sub(r"([\\[\]{}*?])", r"\\\1", path)
+
+
 def decoded_name(file_col):
     """A file URI with its escapes undone, so that names with spaces read as they are."""
     return F.url_decode(F.replace(file_col, F.lit("+"), F.lit("%2B")))
@@ -132,7 +138,7 @@ def read_edit_sheet(
             seen[n] = k + 1
             fields.append(StructField(n if k == 0 else f"{n}__dup{k}", StringType(), True))
         schema = StructType(fields + [StructField(_CORRUPT, StringType(), True)])
-        df = _csv_reader(spark, encoding).schema(schema).csv([unquote(f) for f in g["files"]])
+        df = _csv_reader(spark, encoding).schema(schema).csv([_exact(unquote(f)) for f in g["files"]])
         name = decoded_name(F.input_file_name()) if source_root is None else relative_to(F.input_file_name(), source_root)
         parts.append(
             df.select(
@@ -179,9 +185,12 @@ def write_edit_sheet(
     order_by: str | None = None,
     range_partitioned: bool = False,
     partition_by: str | None = None,
+    one_file: bool = False,
 ) -> str:
     """Write sheet rows as CSV with a header; returns the encoding used.
 
+    With ``one_file`` the folder holds a single CSV file, for people to open; one task then writes all rows, sorted.
+
     Output is a folder of CSV parts in row order (when ``order_by`` is given),
     written by many tasks.  With ``range_partitioned`` the rows are already
     range-partitioned by ``order_by`` (partition i before partition i+1), so
@@ -196,7 +205,10 @@ def write_edit_sheet(
     order = ([partition_by] if partition_by else []) + ([order_by] if order_by else [])
     out = df.select(*keep)
     if order:
-        ordered = df.sortWithinPartitions(*order) if range_partitioned else df.orderBy(*order)
+        if one_file:
+            ordered = df.repartition(1).sortWithinPartitions(*order)
+        else:
+            ordered = df.sortWithinPartitions(*order) if range_partitioned else df.orderBy(*order)
         out = ordered.select(*keep)
     writer = out.write.partitionBy(partition_by) if partition_by else out.write
     (

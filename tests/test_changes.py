@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from fondspark import SHEET_COLUMNS
 from fondspark import entrypoints as ep
+from fondspark.operators.common import lookup
 from fondspark.operators.sheetcheck import hot_record_report
 from fondspark.plans.update import run_bulk_update
 from fondspark.schemas import TABLE_SCHEMAS
-from fondspark.session import new_output_dir
+from fondspark.session import list_names, new_output_dir
 from fondspark.sources.records import refresh_record_snapshot, store_snapshot, stored_snapshot, sync_changes
+from fondspark.streaming.records import current_snapshot, start_record_stream
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -38,6 +43,40 @@ def test_sync_keeps_the_highest_version_and_is_stable(spark):
     assert {r.change for r in again.collect()} == {"kept"}
 
 
+def test_refreshing_merges_into_the_stored_snapshot(spark):
+    tables, folder = new_output_dir(spark, "export"), new_output_dir(spark, "snapshot")
+    for number, rows in enumerate([[("a", 2, "{}"), ("b", 1, "{}")], [("a", 1, "[]"), ("c", 1, "{}")]]):
+        records(spark, *rows).write.parquet(f"{tables}/{number}/record_json.parquet")
+        found = ep.refresh_record_snapshot_job(spark, f"{tables}/{number}", folder)
+    assert sorted((r.uri, r.lock_version) for r in found.collect()) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_record_stream_reads_the_same_after_compaction(spark):
+    base = new_output_dir(spark, "stream")
+    for turn in range(5):
+        records(spark, ("a", 5 - turn, "{}"), (f"n{turn}", turn, "{}")).write.mode("append").parquet(f"{base}/in")
+        start_record_stream(spark, f"{base}/in", f"{base}/table", f"{base}/checkpoint", compact_every=2).awaitTermination()
+    assert list_names(spark, f"{base}/table/compacted") == ["000000001", "000000003"]
+    found = sorted((r.uri, r.lock_version) for r in current_snapshot(spark, f"{base}/table").collect())
+    assert found == [("a", 5), *[(f"n{turn}", turn) for turn in range(5)]]
+
+
+def test_lookups_deal_hot_keys_over_many_tasks(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string")).alias("key"), "id")
+    table = spark.createDataFrame([("hot", 1), ("10", 2)], "key string, value int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = lookup(rows, table.hint("shuffle_merge"), "key", hot_rows=5000).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 20_000 and all(r.value == {"hot": 1, "10": 2}.get(r.key) for r in found)
+    assert max(Counter(r.task for r in found).values()) < 5000
+
+
 def test_edits_of_records_changed_since_they_were_read_are_refused(spark):
     read = records(spark, ("a", 1, '{"title":"old"}'), ("b", 1, '{"title":"old"}'))
     late = records(spark, ("a", 2, '{ "title": "theirs" }'), ("b", 1, '{"title":"old"}'), ("n", 0, "{}"))

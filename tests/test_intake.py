@@ -11,6 +11,7 @@ from fondspark import SHEET_COLUMNS
 from fondspark.schemas import TABLE_SCHEMAS
 from fondspark.session import new_output_dir
 from fondspark.sources.sheetfiles import FILE_SCHEMA, csv_rows, malformed_rows, parse_sheets, refused_files, sheet_rows, start_intake
+from fondspark.sources.sheets import read_edit_sheet
 from fondspark.streaming.sheets import start_sheet_stream, stream_outcomes, stream_snapshot
 from tests.test_changes import records
 
@@ -50,6 +51,19 @@ def test_cells_bind_by_each_header(spark):
     assert [(r.row_no, r.cells) for r in malformed_rows(parsed).collect()] == [(1, ["short", "row"])]
 
 
+def test_reader_takes_names_as_they_are(spark):
+    base = new_output_dir(spark, "sheets").removeprefix("file:")
+    os.makedirs(base)
+    for name in ("update [1].csv", "update 1*.csv"):
+        with open(f"{base}/{name}", "wb") as file:
+            file.write(sheet({"title": name}, ["short"]))
+    rows = read_edit_sheet(spark, [base], source_root=base).orderBy("source_file", "row_no").collect()
+    assert [(r.source_file, r.malformed, r.title) for r in rows] == [
+        ("update 1*.csv", False, "update 1*.csv"), ("update 1*.csv", True, None),
+        ("update [1].csv", False, "update [1].csv"), ("update [1].csv", True, None)]
+    assert read_edit_sheet(spark, f"{base}/update [1].csv").count() == 2
+
+
 def test_a_return_alone_ends_no_line():
     assert list(csv_rows(b'a\rb,c\r\n\n"d\re\n",f')) == [["a\rb", "c"], ["d\re\n", "f"]]
 
