@@ -627,3 +627,21 @@ def publish_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published objects that an ancestor or a note of theirs hides in part."""
     cat = _cat(spark, tables_dir)
     return hi.publish_flag_audit(cat.archival_object, cat.note)
+
+
+def finding_aid_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The container list of each collection's finding aid."""
+    return hi.finding_aid_listing(_cat(spark, tables_dir).archival_object)
+
+
+def effective_access(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Objects closed to readers on a day, by restrictions of their own or of an ancestor."""
+    ao = _cat(spark, tables_dir).archival_object
+    return hi.effective_access(ao, pf.restrictions_in_force(restriction_index(spark, tables_dir), as_of))
+
+
+def merge_diverged_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the update sheets to records changed since their export, leaving what others changed."""
+    cat = _cat(spark, tables_dir)
+    root = new_output_dir(spark, "diverged")
+    return jobs.merge_diverged(spark, cat.edit_row, cat.record_json, cat.record_change, cat.digital_object, root, "diverged")

@@ -42,6 +42,15 @@ PARTS: dict[str, tuple[Test, str, dict[str, str]]] = {
     "accessrestrict": (lambda edit: access_mode(edit) != "none", "notes", {"access_restrict": "text"}),
 }
 
+#: All sheet cells that belong to each part.
+PART_CELLS: dict[str, list[str]] = {
+    "title": ["title"],
+    "extents": [name for name in SHEET_COLUMNS if name.startswith("extent_")],
+    "dates": [name for name in SHEET_COLUMNS if name.startswith("date_")],
+    **{name: [cell] for cell, name in PLAIN_NOTE_STEPS},
+    "accessrestrict": [name for name in SHEET_COLUMNS if "access" in name or "restriction" in name],
+}
+
 #: Pieces of parts that one edit may set and leave the others as they are.
 PIECES: list[tuple[str, Test]] = [
     *[(part, test) for part, (test, _, _) in PARTS.items()],

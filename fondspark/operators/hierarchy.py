@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondspark.functions.uris import object_uri
+from fondspark.operators.common import global_rank
 from fondspark.session import work_dir
 
 
@@ -134,3 +135,56 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
         F.when(found, F.col("marked_id")).alias("marked_id"),
         F.when(found, F.col("marked_label")).alias("marked_label"),
     )
+
+
+def finding_aid_listing(ao: DataFrame) -> DataFrame:
+    """Published objects of each collection in reading order: every object stands directly under its parent.
+
+    An object's place is the list of positions from the top down to it.  Objects below an unpublished one are left out,
+    and so are those whose parents form a circle.
+    """
+    step = F.array(F.struct(F.coalesce("position", F.lit(-(2**62))).alias("position"), "id"))
+    nodes = ao.select("id", "root_record_id", "parent_id", step.alias("path"), F.coalesce("publish", F.lit(False)).alias("shown"))
+    parents = nodes.select(F.col("id").alias("_p"), F.col("root_record_id").alias("_root"))
+    same = (F.col("parent_id") == F.col("_p")) & (F.col("root_record_id") == F.col("_root"))
+    init = nodes.join(parents, same, "left").select("id", F.col("_p").alias("ptr"), "path", "shown", F.col("_p").isNull().alias("done"))
+
+    def advance(s: DataFrame) -> DataFrame:
+        t = s.select(*[F.col(c).alias(f"_{c}") for c in s.columns])
+        moved = s.where("not done").join(t, F.col("ptr") == F.col("_id")).select(
+            "id", F.col("_ptr").alias("ptr"), F.concat("_path", "path").alias("path"), (F.col("shown") & F.col("_shown")).alias("shown"),
+            F.col("_done").alias("done"))
+        return s.where("done").unionByName(moved)
+
+    listed = _iterate(init, advance).where("done and shown").select("id", "path")
+    listed = listed.join(ao.select("id", "root_record_id", "title"), "id")
+    ranked = global_rank(listed, [F.col("root_record_id"), F.col("path")], "_rank")
+    first = ranked.groupBy(F.col("root_record_id").alias("_root")).agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, F.col("root_record_id").eqNullSafe(F.col("_root"))).select(
+        "id", "root_record_id", (F.col("_rank") - F.col("_first")).alias("line"), (F.size("path") - 1).cast("bigint").alias("depth"), "title")
+
+
+def effective_access(ao: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Objects closed by restrictions of their own or of an ancestor, and until when.
+
+    ``restrictions`` are those in force: note_id, archival_object_id and last_day, NULL for one without an end.  Only
+    objects that own some pass them on, so chains are walked over these few.
+    """
+    own = restrictions.groupBy(F.col("archival_object_id").alias("_owner")).agg(
+        F.collect_set(F.struct("note_id", "last_day")).alias("_own"))
+    marked = ao.join(own, F.col("id") == F.col("_owner"), "left").select("id", "parent_id", F.col("_own").isNotNull().alias("marked"), "_own")
+    nearest = nearest_marked(marked.select("id", "parent_id", "marked", F.lit(None).cast("string").alias("label")))
+    nodes = marked.join(nearest.select("id", F.col("marked_id").alias("ptr")), "id").select("id", "ptr", F.col("_own").alias("notes"))
+    nodes = nodes.checkpoint(eager=True)
+    closing, known = nodes.where("notes is not null"), -1
+    while (now := closing.agg(F.sum(F.size("notes"))).first()[0] or 0) != known:
+        known, t = now, closing.select(*[F.col(c).alias(f"_{c}") for c in closing.columns])
+        closing = closing.join(t, F.col("ptr") == F.col("_id"), "left").select(
+            "id", F.col("_ptr").alias("ptr"), F.array_union("notes", F.coalesce("_notes", "notes")).alias("notes")).checkpoint(eager=True)
+    passed = closing.select(F.col("id").alias("_from"), F.col("notes").alias("_all"))
+    source = F.when(F.col("notes").isNotNull(), F.col("id")).otherwise(F.col("ptr"))
+    found = nodes.join(passed, source == F.col("_from"))
+    days = F.transform("_all", lambda n: n["last_day"])
+    return found.select(
+        "id", F.array_sort(F.transform("_all", lambda n: n["note_id"])).alias("note_ids"), F.col("notes").isNull().alias("inherited"),
+        F.when(F.forall(days, lambda day: day.isNotNull()), F.array_max(days)).alias("closed_until"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from fondspark import SHEET_COLUMNS
 from fondspark import entrypoints as ep
 from fondspark.operators.common import lookup
 from fondspark.operators.sheetcheck import hot_record_report
+from fondspark.plans.jobs import merge_diverged
 from fondspark.plans.update import run_bulk_update
 from fondspark.schemas import TABLE_SCHEMAS
 from fondspark.session import list_names, new_output_dir
+from fondspark.sources.catalogue import Catalogue
 from fondspark.sources.records import refresh_record_snapshot, store_snapshot, stored_snapshot, sync_changes
 from fondspark.streaming.records import current_snapshot, start_record_stream
+from tests.helpers import assert_same, spark_rows
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -101,3 +105,25 @@ def test_hot_records_need_more_than_one_round(spark):
 def test_calendar_counts_the_notes_that_expire(spark, tables_mid):
     calendar = ep.access_review_calendar(spark, tables_mid).where("month < date'2025-01-01'")
     assert sum(r.n_notes for r in calendar.collect()) == ep.restriction_expiry(spark, tables_mid).count()
+
+
+def test_edits_of_what_others_changed_are_left_out(spark):
+    note = '{"type":"arrangement","subnotes":[{"content":"%s"}]}'
+    read = records(spark, ("a", 1, '{"title":"old","notes":[%s]}' % (note % "x")), ("b", 1, '{"title":"old"}'), ("c", 1, "{}"))
+    late = records(spark, ("a", 2, '{"title":"old","notes":[%s]}' % (note % "y")), ("b", 2, '{"title":"theirs"}'), ("n", 1, "{}"))
+    rows = edits(spark, ("a", "ours"), ("b", "ours"), ("c", "ours"), ("n", "ours"), (None, "ours")).withColumn("arrangement", F.lit("z"))
+    rows = rows.where("row_no != 2").unionByName(edits(spark, ("x", "x"), ("x", "x"), ("c", "ours")).where("row_no = 2"))
+    objects, out = spark.createDataFrame([], TABLE_SCHEMAS["digital_object"]), new_output_dir(spark, "diverged")
+    found = merge_diverged(spark, rows, read, late, objects, out, "one").orderBy("row_no").collect()
+    assert [(r.uri, r.status, r.conflicts) for r in found] == [
+        ("a", "updated", ["arrangement"]), ("b", "invalid_record", ["title"]), ("c", "updated", []), ("n", "not_found", []), (None, "not_found", [])]
+    stored = {r.uri: r.json for r in spark.read.parquet(f"{out}/snapshots/one").collect()}
+    assert json.loads(stored["a"]) == json.loads('{"title":"ours","notes":[%s]}' % (note % "y")) and stored["b"] == '{"title":"theirs"}'
+    assert [(r.uri, r.title) for r in spark.read.parquet(f"{out}/runs/one/conflicts").orderBy("uri").collect()] == [("a", "ours"), ("b", "ours")]
+
+
+def test_without_later_changes_a_diverged_merge_is_a_plain_run(spark, tables_small):
+    cat = Catalogue(spark, tables_small)
+    found = merge_diverged(spark, cat.edit_row, cat.record_json, cat.record_change.limit(0), cat.digital_object, new_output_dir(spark, "d"), "one")
+    columns = ["source_file", "row_no", "uri", "status"]
+    assert_same(spark_rows(found, columns), spark_rows(ep.bulk_update(spark, tables_small), columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -102,3 +103,53 @@ def test_finished_runs_hold_what_was_asked_last(spark, tables_small):
     for r in found.where("part = 'title'").collect():
         winner = last[r.uri]
         assert r.held == (titles[r.source_file, r.row_no] == titles[winner.source_file, winner.row_no])
+
+
+def test_finding_aids(spark, tables):
+    objects = {r.id: r for r in rows_of(spark, tables, "archival_object")}
+    below, tops = defaultdict(list), defaultdict(list)
+    for key, row in objects.items():
+        parent = objects.get(row.parent_id)
+        inside = parent and parent.root_record_id == row.root_record_id
+        (below[row.parent_id] if inside else tops[row.root_record_id]).append(key)
+    want = set()
+    for root, first in tops.items():
+        line, stack = 0, [(key, 0) for key in sorted(first, key=lambda k: (objects[k].position, k), reverse=True)]
+        while stack:
+            key, depth = stack.pop()
+            if objects[key].publish:
+                want.add((key, root, line, depth, objects[key].title))
+                line += 1
+                stack += [(k, depth + 1) for k in sorted(below[key], key=lambda k: (objects[k].position, k), reverse=True)]
+    assert {tuple(r) for r in ep.finding_aid_listing(spark, tables).collect()} == want
+
+
+def calendar_days(text):
+    """First and last day that a text names, or nothing."""
+    if not re.fullmatch(r"\d{4}(-\d{2}){0,2}", text or ""):
+        return None, None
+    try:
+        year, month, day = (*map(int, text.split("-")), None, None)[:3]
+        first = dt.date(year, month or 1, day or 1)
+        following = first + dt.timedelta(1) if day else dt.date(year + (month or 12) // 12, (month or 12) % 12 + 1, 1)
+        return first, following - dt.timedelta(1)
+    except ValueError:
+        return None, None
+
+
+def test_effective_access(spark, tables):
+    as_of, own = dt.date(2025, 1, 1), defaultdict(dict)
+    for r in ep.restriction_index(spark, tables).collect():
+        first, last = calendar_days(r.begin)[0], calendar_days(r.end)[1]
+        if (first is None or first <= as_of) and (last is None or last >= as_of):
+            own[r.archival_object_id][r.note_id] = last
+    objects, want = {r.id: r.parent_id for r in rows_of(spark, tables, "archival_object")}, {}
+    for key in objects:
+        notes, seen, at = {}, set(), key
+        while at in objects and at not in seen:
+            seen.add(at)
+            notes |= own.get(at, {})
+            at = objects[at]
+        if notes:
+            want[key] = (sorted(notes), key not in own, None if None in notes.values() else max(notes.values()))
+    assert want and {r.id: tuple(r)[1:] for r in ep.effective_access(spark, tables).collect()} == want
