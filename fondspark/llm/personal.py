@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondspark.llm.boosting import Booster, boost, calibrate
+from fondspark.llm.staging import staged
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL, LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -191,7 +192,8 @@ def train_judge(documents: DataFrame, training_spans: int = TRAINING_SPANS) -> J
     """Trees that learn from at most ``training_spans`` proposals, dealt by a hash; None without examples of both kinds."""
     texts = documents.select("text").where(F.col("text").rlike("[0-9@]|at[)\\]]"))
     rows = texts.mapInArrow(examples, "row array<double>, found boolean")
-    sample = rows.orderBy(F.xxhash64("row"), "found").limit(training_spans).toPandas()
+    # Written first, so that the driver receives the sample and not each task's share of it.
+    sample = staged(rows.orderBy(F.xxhash64("row"), "found").limit(training_spans), "examples").toPandas()
     labels = sample["found"].to_numpy(dtype=float)
     if len(set(labels)) < 2:
         return None

@@ -33,7 +33,8 @@ def vocabulary(name: str) -> str:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    return mix_sources(table(spark, folder, "documents")).drop("text_hash")
+    mix = mix_sources(table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

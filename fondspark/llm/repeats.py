@@ -121,19 +121,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 30) -> DataFrame:
     Earlier means a smaller doc_id (null comes first), or a place further up in the same text.  Returns all columns of ``docs`` with the
     text that is left, and ``removed``: the byte spans of the original text that went, in order.  A document that
     repeats others throughout is left with an empty text; null, empty and short texts stay as they are.  Rows equal in
-    id and text count as one document, so neither loses text to the other.
+    id and text count as one document, so neither loses text to the other.  Columns of ``docs`` named removed or _repeated
+    are left out.
     """
     key = ["doc_id", "text_hash"]
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    units = hashed.select(F.col("doc_id").cast("long"), "text_hash", "text").mapInArrow(_list_units, _UNITS)
+    units = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_list_units, _UNITS)
     place = F.struct("doc_id", "text_hash", "at")
     shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     shared = staged(shared.where("first != last").select("digest", "first"), "shared-units")
     repeated = units.join(shared, "digest").where(place != F.col("first")).select(*key, "at")
-    by_text = repeated.groupBy(*key).agg(F.collect_set("at").alias("_repeated"))
-    by_text = by_text.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_repeated")
-    joined = hashed.join(by_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    joined = joined.drop("_id", "_hash", "text_hash")
-    names = joined.columns
+    by_text = repeated.groupBy(*key).agg(F.collect_set("at").alias("_repeated")).alias("found")
+    docs = docs.drop("removed", "_repeated").alias("given")
+    same = F.col("given.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("given.text") == F.col("found.text_hash"))
+    joined = docs.join(by_text, same, "left").select("given.*", "found._repeated")
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return joined.mapInArrow(_remover(min_words, names), out + ", removed array<struct<start:bigint,end:bigint>>")
+    return joined.mapInArrow(_remover(min_words, joined.columns), out + ", removed array<struct<start:bigint,end:bigint>>")
