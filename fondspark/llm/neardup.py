@@ -4,6 +4,9 @@ A document is a set of distinct five-word shingles, however often each occurs.
 document, at ranks that grow; a dart hits one of ``COORDINATES`` coordinates, and each coordinate keeps its earliest
 dart.  Two documents agree in a coordinate as often as their sets agree.  Documents that agree in all
 coordinates of a band are candidates, and only pairs that truly share enough shingles are linked.
+
+Most candidates are copies of one source that were changed in different places, too far apart to be linked.  A parity
+sketch of each set rules them out where bands meet, before any shingles are compared: see ``parity_sketches``.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: With these bands, a pair at the threshold is missed once in 17,000 times.
 BANDS, BAND_ROWS = 32, 6
 COORDINATES = BANDS * BAND_ROWS
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 8
+SKETCH = [f"bits{i}" for i in range(SKETCH_WORDS)]
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -80,6 +86,18 @@ def dart_signatures(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return signature.reshape(n, COORDINATES)
 
 
+def parity_sketches(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """One bit for each of ``64 * SKETCH_WORDS`` cells: whether an odd number of the row's shingles fall into it.
+
+    Each shingle that only one of two sets holds flips one bit, and shared ones flip none.  So two sketches never differ
+    in more bits than their sets differ in shingles, and a filter on that number loses no pair.
+    """
+    width = 64 * SKETCH_WORDS
+    cell = (mix(values + _STEP) % np.uint64(width)).astype(np.int64)
+    odd = (np.bincount(rows * width + cell, minlength=n * width) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(n, width), axis=1).view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_slices(batch.column(3)):
@@ -96,14 +114,16 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.arange(0, words.rows * BANDS + 1, BANDS, dtype=np.int32), pa.array(mix(keys).reshape(-1).view(np.int64))
             )
             sizes = np.bincount(rows, minlength=words.rows).astype(np.int32)
+            sketches = parity_sketches(rows, values, words.rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(c.slice(words.first_row, words.rows) for c in batch.columns[:-1]),
                     pa.array(whole.view(np.int64)),
                     pa.array(sizes),
                     bands,
+                    *(pa.array(np.ascontiguousarray(column)) for column in sketches.T),
                 ],
-                names=["doc_id", "text_hash", "node", "words_hash", "size", "bands"],
+                names=["doc_id", "text_hash", "node", "words_hash", "size", "bands", *SKETCH],
             )
 
 
@@ -160,7 +180,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text"))
     texts = texts.withColumn("node", F.xxhash64("doc_id", "text_hash"))
     banded = texts.where("text is not null").select("doc_id", "text_hash", "node", "text").mapInArrow(
-        _bands, "doc_id long, text_hash long, node long, words_hash long, size int, bands array<long>"
+        _bands,
+        "doc_id long, text_hash long, node long, words_hash long, size int, bands array<long>, "
+        + ", ".join(f"{name} long" for name in SKETCH),
     )
     banded = staged(banded, "bands")
     # Copies are represented by one of them, so a text counts once however often it stands in the corpus.
@@ -168,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = banded.groupBy("words_hash").agg(F.min("node").alias("copy_of"), F.min(place).alias("first"))
     copies = staged(copies, "copies")
     single = banded.join(copies, (F.col("node") == F.col("copy_of")) & (banded.words_hash == copies.words_hash))
-    keys = single.dropDuplicates(["node"]).select("node", "size", F.explode("bands").alias("band"))
+    keys = single.dropDuplicates(["node"]).select("node", "size", *SKETCH, F.explode("bands").alias("band"))
     shared = staged(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b"), "shared")
     members = staged(keys.join(shared.select("band"), "band"), "band-members")
     wanted = members.select(F.col("node").alias("id")).distinct()
@@ -185,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         classes, turn = merge_classes(classes, staged(_links(placed, sets), "links")), turn + 1
         # A centre has met all others of its band, so it need not meet them again.
-        members = placed.where("not centre").select("node", "size", "band")
+        members = placed.where("not centre").select("node", "size", *SKETCH, "band")
 
     classed = copies.join(classes, F.col("copy_of") == F.col("node"), "left")
     classed = staged(classed.select("words_hash", "first", F.coalesce("class_id", "copy_of").alias("class")), "classed")
@@ -215,15 +237,18 @@ def _with_centres(placed: DataFrame, turn: int) -> DataFrame:
     bands = bands.where("least != most").select("band", "first", "members")
     drawn = F.shiftrightunsigned("order", 11) / F.lit(2.0**53) < (4.0**turn - 1) / F.col("members")
     centre = (F.col("order") == F.col("first")) | drawn
-    return placed.join(bands, "band").select("node", "size", "band", "class_id", centre.alias("centre"))
+    return placed.join(bands, "band").select("node", "size", *SKETCH, "band", "class_id", centre.alias("centre"))
 
 
 def _links(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of classes with a linked pair of documents, testing each band's documents against its centres."""
-    centres = placed.where("centre").select("band", F.struct("node", "class_id", "size").alias("centre"))
+    centres = placed.where("centre").select("band", F.struct("node", "class_id", "size", *SKETCH).alias("centre"))
     pairs = placed.drop("centre").join(centres, "band").where("class_id != centre.class_id")
     # Sets can't be similar enough if their sizes alone differ by more.
     pairs = pairs.where(F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size"))
+    # Linked sets of x and y shingles differ in at most (x + y) * (1 - SIMILARITY) / (1 + SIMILARITY) of them.
+    flipped = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre.{c}"))) for c in SKETCH), F.lit(0))
+    pairs = pairs.where(flipped * (1 + SIMILARITY) <= (F.col("size") + F.col("centre.size")) * (1 - SIMILARITY) + 1e-6)
     pairs = pairs.select(
         F.least("node", "centre.node").alias("left"),
         F.greatest("node", "centre.node").alias("right"),
