@@ -91,3 +91,20 @@ def test_malformed_rows_never_reach_a_record(spark):
     assert [(r.source_file, r.row_no, r.status) for r in stream_outcomes(spark, f"{base}/out").collect()] == [("x update [2].csv", 1, "updated")]
     stored = {r.uri: json.loads(r.json) for r in stream_snapshot(spark, f"{base}/out", f"{base}/records").collect()}
     assert stored == {"a": {"title": "new"}, "b": {}}
+
+
+def test_waiting_files_share_runs_and_apply_as_they_arrived(spark):
+    base = new_output_dir(spark, "stream").removeprefix("file:")
+    os.makedirs(f"{base}/in")
+    for second, name in enumerate(["b", "c", "d", "a"]):  # the last to arrive comes first by name
+        path = f"{base}/in/{name} update.csv"
+        with open(path, "wb") as file:
+            file.write(sheet({"archival_object_uri": "r", "title": name}))
+        os.utime(path, (1_700_000_000 + second,) * 2)
+    records(spark, ("r", 1, '{"title":"old"}')).write.parquet(f"{base}/records")
+    objects = spark.createDataFrame([], TABLE_SCHEMAS["digital_object"])
+    start_sheet_stream(spark, f"{base}/in", f"{base}/records", objects, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert sorted(r.status for r in stream_outcomes(spark, f"{base}/out").collect()) == ["updated"] * 4
+    stored = stream_snapshot(spark, f"{base}/out", f"{base}/records").first()
+    assert (json.loads(stored.json), stored.lock_version) == ({"title": "a"}, 3)
+    assert sorted(os.listdir(f"{base}/out/snapshots")) == ["stream-00000000", "stream-00000000-000001"]
