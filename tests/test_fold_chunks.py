@@ -11,8 +11,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fondspark import SHEET_COLUMNS
+from fondspark.plans import update
 from fondspark.plans.update import final_folds, fold_edits, outcomes_from, update_requests
 from fondspark.schemas import TABLE_SCHEMAS
 from fondspark.sources.records import refresh_record_snapshot
@@ -166,3 +168,8 @@ def test_jobs_do_not_grow_with_the_hottest_record(spark):
         return len(tracker.getJobIdsForGroup(group))
 
     assert jobs(1) <= jobs(3) + 2
+
+
+def test_a_fold_parses_each_document_once(spark):
+    fold = update.fold_column(F.col("json"), F.col("edits"), F.col("title"))
+    assert fold._jc.toString().count("try_parse_json") == 1
