@@ -173,3 +173,17 @@ def test_jobs_do_not_grow_with_the_hottest_record(spark):
 def test_a_fold_parses_each_document_once(spark):
     fold = update.fold_column(F.col("json"), F.col("edits"), F.col("title"))
     assert fold._jc.toString().count("try_parse_json") == 1
+
+
+def test_few_rows_in_several_sheets_are_folded_whole(spark, monkeypatch):
+    """Only records with very many rows are cut into chunks; the document after each sheet comes from one fold."""
+    monkeypatch.setattr(update, "_hot_chunks", lambda *_: pytest.fail("cut into chunks"))
+    docs = spark.createDataFrame([(WARM, 1, T0, '{"title":"old"}')], "uri string, lock_version long, system_mtime timestamp, json string")
+    rows = [edit(WARM, 0, title="A"), edit(WARM, 1, title="B"), edit(WARM, 0, "b_update.csv", title="B"), edit(WARM, 0, "c_update.csv", title="C")]
+    edits = spark.createDataFrame(rows, ", ".join(["source_file string", "row_no long", *(f"{c} string" for c in SHEET_COLUMNS)]))
+    objects = spark.createDataFrame([], TABLE_SCHEMAS["digital_object"])
+    folded = fold_edits(edits, refresh_record_snapshot(docs), objects, by_sheet=True).orderBy("chunk").collect()
+    found = [(r.chunk, r.final, r.n_rows, json.loads(r.new_json)["title"], [s.status for s in r.statuses]) for r in folded]
+    assert found == [
+        (0, False, 2, "B", ["updated", "updated"]), (2, False, 3, "B", ["unchanged"]), (3, True, 4, "C", ["updated"]),
+    ]
