@@ -189,17 +189,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     copies = banded.groupBy("words_hash").agg(F.min("node").alias("copy_of"), F.min(place).alias("first"))
     copies = staged(copies, "copies")
-    single = banded.join(copies, (F.col("node") == F.col("copy_of")) & (banded.words_hash == copies.words_hash))
-    keys = single.dropDuplicates(["node"]).select("node", "size", *SKETCH, F.explode("bands").alias("band"))
+    firsts = copies.select(F.col("copy_of").alias("node"), "words_hash")
+    single = banded.join(firsts, ["node", "words_hash"], "left_semi")
+    # Most bands hold one document, so sketches and texts are only moved for documents that share a band.
+    keys = single.select("node", F.explode("bands").alias("band"))
     shared = staged(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b"), "shared")
-    members = staged(keys.join(shared.select("band"), "band"), "band-members")
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = texts.select("node", "text").join(wanted, F.col("node") == F.col("id"), "left_semi")
+    met = staged(keys.join(shared.select("band"), "band").distinct(), "bands-shared")
+    wanted = staged(met.select("node").distinct(), "wanted")
+    sketches = single.select("node", "size", *SKETCH).join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    members = staged(met.join(sketches, "node").select("node", "size", *SKETCH, "band"), "band-members")
+    sets = texts.select("node", "text").join(wanted, "node", "left_semi")
     # Texts are already dealt by node here, so that repeated rows go without another shuffle.
     sets = staged(sets.dropDuplicates(["node"]).mapInArrow(_sets, "node long, shingles array<int>"), "shingle-sets")
 
     # Only documents that share a band can join another's class.
-    classes, turn = staged(wanted.select(F.col("id").alias("node"), F.col("id").alias("class_id")), "classes"), 0
+    classes, turn = wanted.select("node", F.col("node").alias("class_id")), 0
     while True:
         placed = staged(members.join(classes, "node"), "placed")
         placed = staged(_with_centres(placed, turn), "centres")
@@ -258,6 +262,8 @@ def _links(placed: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = staged(pairs.distinct(), "pairs")
     one = sets.select(F.col("node").alias("left"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("right"), F.col("shingles").alias("y"))
+    # Later turns have few pairs left, so only the sets that they name are moved.
+    other = other.join(pairs.select("right"), "right", "left_semi")
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(one, "left")

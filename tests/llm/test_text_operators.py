@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fondspark.llm import neardup
 from fondspark.llm.bpe import BytesToText, WordBpe, encode_documents
 from fondspark.llm.language import identify_languages
 from fondspark.llm.mixing import mix_sources
@@ -18,6 +19,7 @@ from fondspark.llm.neardup import near_duplicates, parity_sketches
 from fondspark.llm.ngrams import score_documents
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
+from fondspark.llm.staging import staged
 from fondspark.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, class_id long, copies string"
@@ -236,3 +238,26 @@ def test_repeats_without_capitals_and_stops_go(spark):
         (span,) = found[20 + i].removed
         gone = texts[20 + i].encode()[span.start : span.end].decode()
         assert gone in passage and len(gone.split()) >= 30
+
+
+def test_bands_are_dealt_without_sketches(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(df, name):
+        df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return staged(df, name)
+
+    monkeypatch.setattr(neardup, "staged", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        letters = [" ".join(f"word{i}" for i in range(n, n + 40)) for n in (0, 1, 500)]
+        found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, letters)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(set(found.values())) == 2
+    # Every document has many bands, so whatever is moved along with them is moved as often.
+    moved = [x for plan in plans if "Generate" in plan for x in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    assert any("band#" in columns for columns in moved)
+    assert not any("band#" in columns and "bits0#" in columns for columns in moved)
