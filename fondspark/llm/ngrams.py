@@ -1,195 +1,113 @@
-"""Language-model scores from an n-gram trie in Elias-Fano form.
+"""Language-model scores from n-gram tries in Elias-Fano form.
 
-Counts cover the whole corpus.  The trie keeps the n-grams that make up at least a fixed share of all tokens, so it
-can't outgrow a bound that follows from that share, however large the corpus.  All other words keep their exact
-counts in a table, which Spark joins to the texts.
+The model has every word, pair and triple of words of the training texts, however rare.  Texts are dealt into groups, and
+each group lists its n-grams as a trie.  Branches of these tries are dealt by the hash of their top, so that all groups'
+uses of an n-gram meet in one task, which adds them up and sends the totals back.  No task holds the whole model.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fondspark.llm.staging import staged
-from fondspark.llm.words import word_slices
+from fondspark.llm.words import mix, word_slices
 
-ORDER = 3
-#: Least shares of all tokens: of a word with its count at hand (2 million at most), of one that occurs in the trie
-#: (100,000 at most), and of an n-gram in the trie (a million of each length at most).
-HEAD_SHARE, WORD_SHARE, NGRAM_SHARE = 5e-7, 1e-5, 1e-6
-DISCOUNT = 0.75
-#: Steps of a quantised logarithm; rounding is downwards, so that probabilities never add up to more than one.
-QUANTA = 4096
+#: Bytes of text in a group, and for each of the parts that branches are dealt to.
+GROUP_BYTES = 12 << 20
+#: Bits of the hashes that tell words and pairs apart, and the words that follow one pair.
+TOP_BITS, NEXT_BITS = 54, 32
+#: How many uses the shorter n-gram's probability counts for.
+PRIOR = 64.0
 END = np.uint64(0x3C79AC492BA7B653)
-_FLUSH = 1 << 22
+_STEP = np.uint64(0xD1342543DE82EF95)
 
 
-class EliasFano:
-    """A rising sequence of whole numbers: low bits as they are, high bits in unary.
+def elias_fano(values: np.ndarray) -> bytes:
+    """A rising sequence of whole numbers: low bits as they are, high bits in unary."""
+    n = len(values)
+    if not n:
+        return b""
+    bits = max(int(values[-1]) // n, 1).bit_length() - 1
+    ones = (values >> np.uint64(bits)).astype(np.int64) + np.arange(n)
+    unary = np.zeros(int(ones[-1]) + 1, dtype=np.uint8)
+    unary[ones] = 1
+    low = np.unpackbits(values.astype(">u8").view(np.uint8).reshape(n, 8), axis=1)[:, 64 - bits :]
+    return bytes([bits]) + np.packbits(low).tobytes() + np.packbits(unary).tobytes()
 
-    Numbers with equal high bits lie side by side, so a number is found by a search among those few.
-    """
 
-    def __init__(self, low_bits: int, low: np.ndarray, high: np.ndarray):
-        self.low_bits, self.low = np.uint64(low_bits), low
-        ones = np.flatnonzero(np.unpackbits(high))[: len(low)]
-        buckets = ones - np.arange(len(ones))
-        self.starts = np.searchsorted(buckets, np.arange((buckets[-1] if len(ones) else 0) + 2)).astype(np.int32)
-        self.depth = int(np.diff(self.starts).max(initial=0)).bit_length()
+def from_elias_fano(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers of a sequence."""
+    if not n:
+        return np.zeros(0, dtype=np.uint64)
+    bits, packed = data[0], np.frombuffer(data, dtype=np.uint8, offset=1)
+    cut = (n * data[0] + 7) // 8
+    low = np.zeros((n, 64), dtype=np.uint8)
+    low[:, 64 - bits :] = np.unpackbits(packed[:cut], count=n * bits).reshape(n, bits)
+    high = np.flatnonzero(np.unpackbits(packed[cut:])) - np.arange(n)
+    return np.packbits(low, axis=1).view(">u8").ravel().astype(np.uint64) | high.astype(np.uint64) << np.uint64(bits)
 
-    @staticmethod
-    def arrays(values: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-        """What the constructor takes, from sorted unsigned values."""
-        bits = max(int(values[-1]) // len(values), 1).bit_length() - 1 if len(values) else 0
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(k).bits >= bits)
-        low = (values & np.uint64((1 << bits) - 1)).astype(kind)
-        ones = (values >> np.uint64(bits)).astype(np.int64) + np.arange(len(values))
-        unary = np.zeros(int(ones[-1]) + 1 if len(ones) else 0, dtype=np.uint8)
-        unary[ones] = 1
-        return bits, low, np.packbits(unary)
-
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1."""
-        if not len(self.low):
-            return np.full(len(values), -1, dtype=np.int64)
-        bucket = (values >> self.low_bits).astype(np.int64)
-        inside = bucket < len(self.starts) - 1
-        bucket[~inside] = 0
-        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1]
-        wanted = (values & ((np.uint64(1) << self.low_bits) - np.uint64(1))).astype(self.low.dtype)
-        last = len(self.low) - 1
-        for step in 1 << np.arange(self.depth - 1, -1, -1):  # the last place whose low bits are not above the wanted
-            further = at + step
-            at = np.where((further < end) & (self.low[np.minimum(further, last)] <= wanted), further, at)
-        return np.where(inside & (at < end) & (self.low[np.minimum(at, last)] == wanted), at, -1)
+
+def _counts_out(counts: np.ndarray) -> bytes:
+    """Counts with their first bytes together, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T[:5]).tobytes()
+
+
+def _counts_in(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(5, -1)
+    counts = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    counts[:, :5] = planes.T
+    return counts.view("<i8").ravel()
 
 
 @dataclass
 class Trie:
-    """Levels of n-grams.  A level's keys are the place of the context in the level before, then the last word."""
-
-    words: EliasFano  # hashes of frequent words
-    counts: np.ndarray
-    word_ids: np.ndarray  # number of the words that occur in n-grams, or -1
-    ids: int
-    norm: float  # log10 of what one-word counts are divided by
-    keys: list[EliasFano] = field(default_factory=list)
-    scores: list[np.ndarray] = field(default_factory=list)  # quantised, minus log10 of the probability
-    rest: list[np.ndarray] = field(default_factory=list)  # the same of what each context leaves to shorter ones
-
-    def contexts(self, ids: np.ndarray, row: np.ndarray, order: int) -> np.ndarray:
-        """For each word, the place of the n-gram of ``order`` words that ends there, or -1."""
-        place = ids.astype(np.int64)
-        for level in range(order - 1):
-            place = self.step(place, ids, row, level)
-        return place
-
-    def step(self, place: np.ndarray, ids: np.ndarray, row: np.ndarray, level: int) -> np.ndarray:
-        """Places in a level, from those in the level before at the previous word."""
-        found = np.full(len(ids), -1, dtype=np.int64)
-        both = np.flatnonzero((place[:-1] >= 0) & (ids[1:] >= 0) & (row[1:] == row[:-1])) + 1
-        found[both] = self.keys[level].find((place[both - 1] * self.ids + ids[both]).astype(np.uint64))
-        return found
-
-    def log_probabilities(self, single: np.ndarray, ids: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Of each word after those before it; ``single`` has the logarithms of the one-word probabilities."""
-        score, place = single, ids.astype(np.int64)
-        for level in range(len(self.keys)):
-            before = np.full(len(ids), -1, dtype=np.int64)
-            before[1:] = np.where(row[1:] == row[:-1], place[:-1], -1)
-            place = self.step(place, ids, row, level)
-            score = score + _looked_up(self.rest[level], before)
-            score = np.where(place >= 0, _looked_up(self.scores[level], place), score)
-        return score
-
-
-def _looked_up(quantised: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Logarithms at the given places, 0 where there is none."""
-    return np.where(place >= 0, quantised[place] / -QUANTA, 0.0) if len(quantised) else np.zeros(len(place))
-
-
-def _quantised(logs: np.ndarray) -> np.ndarray:
-    return np.ceil(np.minimum(-logs * QUANTA, 65535)).astype(np.uint16)
-
-
-def _pack(trie: dict[str, np.ndarray]) -> tuple[str, list[tuple[str, int, str, int]]]:
-    """Write arrays into one file; returns its path and each array's name, offset, type and length."""
-    path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="ngrams-")), f"trie-{os.urandom(6).hex()}")
-    layout = []
-    with open(path, "wb") as file:
-        for name, array in trie.items():
-            file.write(b"\0" * (-file.tell() % 8))
-            layout.append((name, file.tell(), array.dtype.str, len(array)))
-            file.write(array.tobytes())
-        file.write(b"\0" * 8)
-    return path, layout
-
-
-@lru_cache(maxsize=2)
-def _opened(name: str, layout: tuple, bits: tuple[int, ...], ids: int, norm: float) -> Trie:
-    """The trie in a file that Spark has brought to this machine, memory-mapped."""
-    file = np.memmap(SparkFiles.get(name), dtype=np.uint8, mode="r")
-    a = {n: file[at : at + size * np.dtype(kind).itemsize].view(kind) for n, at, kind, size in layout}
-    levels = range(1, len(bits))
-    return Trie(
-        EliasFano(bits[0], a["low0"], a["high0"]),
-        a["counts"],
-        a["word_ids"],
-        ids,
-        norm,
-        [EliasFano(bits[i], a[f"low{i}"], a[f"high{i}"]) for i in levels],
-        [a[f"scores{i}"] for i in levels],
-        [a[f"rest{i}"] for i in levels],
-    )
+    """The n-grams of some texts: words and pairs of words on top, and below each pair the words that follow it."""
 
+    top: np.ndarray  # hashes, in order; those of words are even, those of pairs odd
+    below: np.ndarray  # place of the pair, then hash of the next word, in order
+    word: np.ndarray  # for each token, the place of its word
+    pair: np.ndarray  # the place of the pair that ends there, or -1
+    triple: np.ndarray  # the place below of the triple that ends there, or -1
 
-class TrieBuilder:
-    """The arrays of a trie, and a way to open it within tasks."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
-        frequent = counts >= WORD_SHARE * tokens
-        self.ids, self.norm = max(int(frequent.sum()), 1), float(np.log10(tokens + distinct + 1))
-        bits, low, high = EliasFano.arrays(words)
-        self.bits = [bits]
-        self.arrays = {
-            "low0": low,
-            "high0": high,
-            "counts": counts,
-            "word_ids": np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32),
-        }
-        # Of the last level: how often each n-gram occurs, and the logarithm of its last word's probability.
-        self.level_counts, self.word_logs = counts[frequent], np.log10(counts[frequent] + 1.0) - self.norm
-        self.pairs = np.zeros(0, dtype=np.uint64)  # keys of the two-word level
-
-    def opener(self, spark) -> Callable[[], Trie]:
-        """A function for tasks; the file is sent once to each machine."""
-        path, layout = _pack(self.arrays)
-        spark.sparkContext.addFile(path)
-        given = os.path.basename(path), tuple(layout), tuple(self.bits), self.ids, self.norm
-        return lambda: _opened(*given)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, shorter_logs: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Add n-grams one word longer.  ``shorter_logs`` gives their probabilities after a context less long."""
-        context = (keys // np.uint64(self.ids)).astype(np.int64)
-        share = (counts - DISCOUNT) / self.level_counts[context]
-        left = np.maximum(1 - np.bincount(context, share, minlength=len(self.level_counts)), 1e-9)
-        rest = _quantised(np.log10(left))
-        logs = np.log10(share + 10 ** (rest[context] / -QUANTA + shorter_logs(keys)))
-        level = len(self.bits)
-        self.pairs = keys if level == 1 else self.pairs
-        bits, low, high = EliasFano.arrays(keys)
-        self.bits.append(bits)
-        self.arrays |= {f"low{level}": low, f"high{level}": high, f"scores{level}": _quantised(logs), f"rest{level}": rest}
-        self.level_counts = counts
+    @staticmethod
+    def of(row: np.ndarray, hashes: np.ndarray) -> Trie:
+        """From the text and the hash of each token."""
+        n = len(hashes)
+        second, third = np.flatnonzero(row[1:] == row[:-1]) + 1, np.flatnonzero(row[2:] == row[:-2]) + 2
+        pairs = mix(hashes[second - 1] * _STEP + hashes[second])
+        keys = np.concatenate([hashes, pairs]) >> np.uint64(64 - TOP_BITS) | np.uint64(1)
+        keys[:n] ^= np.uint64(1)
+        top, place = np.unique(keys, return_inverse=True)
+        pair, triple = np.full(n, -1), np.full(n, -1)
+        pair[second] = place[n:]
+        keys = pair[third - 1].astype(np.uint64) << np.uint64(NEXT_BITS) | hashes[third] >> np.uint64(64 - NEXT_BITS)
+        below, triple[third] = np.unique(keys, return_inverse=True)
+        return Trie(top, below, place[:n], pair, triple)
+
+    def uses(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the tokens marked in ``counted`` end each n-gram on top and below."""
+        top = np.bincount(self.word[counted], minlength=len(self.top))
+        top += np.bincount(self.pair[counted & (self.pair >= 0)], minlength=len(self.top))
+        return top, np.bincount(self.triple[counted & (self.triple >= 0)], minlength=len(self.below))
+
+    def log_probabilities(self, top: np.ndarray, below: np.ndarray, norm: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of each token alone, and after the two before it, from how often each n-gram occurs in all training texts.
+
+        The probability after a context is its share of the context's uses, to which ``PRIOR`` uses are added that are
+        spread as the shorter context has it.  So probabilities add up to one after every context.
+        """
+        single = (top[self.word] + 1.0) / norm
+        model = single.copy()
+        at = np.flatnonzero(self.pair >= 0)
+        model[at] = (top[self.pair[at]] + PRIOR * model[at]) / (top[self.word[at - 1]] + PRIOR)
+        at = np.flatnonzero(self.triple >= 0)
+        model[at] = (below[self.triple[at]] + PRIOR * model[at]) / (top[self.pair[at - 1]] + PRIOR)
+        return np.log10(single), np.log10(model)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -200,34 +118,77 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield words.first_row, words.counts + 1, row, np.insert(words.hashes(), ends, END)
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
-    """How often each key occurs in all texts, added up within each task first."""
+def _group_trie(texts: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, Trie]:
+    """The texts in an order that is always the same, the number of tokens of each, each token's text, and their trie."""
+    counts, rows, hashes, first = [], [], [], 0
+    for chunk in texts["text"].chunks:
+        for start, n, row, found in _tokens(chunk):
+            counts.append(n)
+            rows.append(first + start + row)
+            hashes.append(found)
+        first += len(chunk)
+    row = np.concatenate(rows)
+    return texts, np.concatenate(counts), row, Trie.of(row, np.concatenate(hashes))
+
+
+_BRANCHES = "part int, texts int, tops int, top binary, top_uses binary, nexts int, below binary, below_uses binary"
+_TOTALS = "texts int, part int, tokens long, distinct long, top binary, below binary"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_in, held, size = keys_of(), [], 0
 
-        def flushed() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _list_branches(parts: int):
+    """A function that cuts the trie of a group of texts into the branches for each part, even if there are none."""
+    width = (1 << TOP_BITS) // parts // 2 * 2 + 2
 
-        for batch in batches:
-            for _, _, row, hashes in _tokens(batch.column(0)):
-                held.append(keys_in(row, hashes))
-                size += len(held[-1])
-                if size >= _FLUSH:
-                    yield flushed()
-                    held, size = [], 0
-        if held:
-            yield flushed()
+    def branches(texts: pa.Table) -> pa.Table:
+        group = texts["texts"][0].as_py()
+        texts, _, row, trie = _group_trie(texts)
+        held_out = texts["held_out"].to_numpy()
+        top_uses, below_uses = trie.uses(~held_out[row])
+        cuts = np.searchsorted(trie.top, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
+        below_cuts = np.searchsorted(trie.below, cuts.astype(np.uint64) << np.uint64(NEXT_BITS))
+        rows = []
+        for part in range(parts):
+            (a, b), (c, d) = cuts[part : part + 2], below_cuts[part : part + 2]
+            top = trie.top[a:b] - np.uint64(part * width)
+            below = trie.below[c:d] - (np.uint64(a) << np.uint64(NEXT_BITS))
+            tops = b - a, elias_fano(top), _counts_out(top_uses[a:b])
+            rows.append((part, group, *tops, d - c, elias_fano(below), _counts_out(below_uses[c:d])))
+        return _table(rows, _BRANCHES)
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return branches
 
 
-def _sorted_arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.select("key", "n").toArrow()
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table["n"].to_numpy()[order]
+def _add_up(branches: pa.Table) -> pa.Table:
+    """For each group's branches of one part, how often their n-grams occur in all groups.
+
+    Every group also learns how many tokens and distinct words the part has.
+    """
+    rows = branches.to_pylist()
+    tops = [from_elias_fano(r["top"], r["tops"]) for r in rows]
+    ends = np.cumsum([r["tops"] for r in rows])
+    merged, place = np.unique(np.concatenate(tops), return_inverse=True)
+    top = np.bincount(place, np.concatenate([_counts_in(r["top_uses"]) for r in rows]), len(merged)).astype(np.int64)
+    words = top[merged & np.uint64(1) == 0]
+    sums, top = (words.sum(), np.count_nonzero(words)), top[place]
+    keys = []
+    for r, end in zip(rows, ends, strict=True):
+        below = from_elias_fano(r["below"], r["nexts"])
+        pair = place[end - r["tops"] + (below >> np.uint64(NEXT_BITS)).astype(np.int64)].astype(np.uint64)
+        keys.append(pair << np.uint64(NEXT_BITS) | below & np.uint64((1 << NEXT_BITS) - 1))
+    merged, place = np.unique(np.concatenate(keys), return_inverse=True)
+    below = np.bincount(place, np.concatenate([_counts_in(r["below_uses"]) for r in rows]), len(merged))[place].astype(np.int64)
+    below_ends = np.cumsum([r["nexts"] for r in rows])
+    found = [
+        (r["texts"], r["part"], *sums, _counts_out(top[a - r["tops"] : a]), _counts_out(below[b - r["nexts"] : b]))
+        for r, a, b in zip(rows, ends, below_ends, strict=True)
+    ]
+    return _table(found, _TOTALS)
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*[x.split() for x in schema.split(", ")], strict=True)
+    return pa.table([pa.array(c, kinds[t]) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -235,103 +196,27 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Tokens are words with A-Z in lower case, and an end after each text; a null text is empty.  One-word probabilities
     are (count + 1) / (tokens + distinct + 1).  Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
-    train_tokens, base_score (log10 from one-word probabilities) and score (log10 from the trie).  Repeated rows each
-    get a row.  Other columns than doc_id and text are not read.
+    train_tokens, base_score (log10 from one-word probabilities) and score (log10 from all n-grams of up to three words).
+    Repeated rows each get a row.  Other columns than doc_id and text are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
-    training = texts.where(~F.col("held_out"))
-
-    counts = staged(_counted(training, lambda: lambda row, hashes: hashes), "word-counts")
-    total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    tokens, distinct = total["tokens"] or 0, total["distinct"]
-    builder = TrieBuilder(*_sorted_arrays(counts.where(F.col("n") >= HEAD_SHARE * tokens)), tokens, distinct)
-    for order in range(2, ORDER + 1):
-        opened = builder.opener(spark)
-        ngrams = _counted(training, partial(_ngram_keys_in, opened, order))
-        keys, found = _sorted_arrays(ngrams.where(F.col("n") >= max(NGRAM_SHARE * tokens, 2)))
-        builder.add_level(keys, found, _shorter_logs(builder, order))
-    opened = builder.opener(spark)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = opened()
-        for batch in batches:
-            for first, n, row, hashes in _tokens(batch.column(1)):
-                at = trie.words.find(hashes)
-                known = at >= 0
-                single = np.where(known, np.log10(trie.counts[at] + 1.0), 0.0) if len(trie.counts) else np.zeros(len(at))
-                ids = np.where(known, trie.word_ids[at], -1) if len(trie.counts) else at
-                model = trie.log_probabilities(single - trie.norm, ids, row)
-                starts = np.cumsum(n) - n
-                rare = np.flatnonzero(~known)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(n)),
-                        batch.column(2).slice(first, len(n)),
-                        pa.array(n),
-                        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(single - trie.norm, starts)),
-                        pa.array(np.add.reduceat(model, starts)),
-                        pa.ListArray.from_arrays(
-                            np.searchsorted(row[rare], np.arange(len(n) + 1)).astype(np.int32),
-                            pa.array(hashes[rare].view(np.int64)),
-                        ),
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"],
-                )
-
-    scored = texts.select("doc_id", "text", "held_out").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<long>"
-    )
-    # Rows with the same words missing are alike, so rows are told apart by id and by those words.
-    scored = staged(scored.withColumn("rare_hash", F.xxhash64("rare")), "scored")
-    rare = scored.where(F.size("rare") > 0).select("doc_id", "rare_hash", F.explode("rare").alias("key"))
-    seen = rare.join(counts, "key").groupBy("doc_id", "rare_hash").agg(
-        F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")
+    groups = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // GROUP_BYTES + 1
+
+    def score(key: tuple, texts: pa.Table, totals: pa.Table) -> pa.Table:
+        texts, n, row, trie = _group_trie(texts)
+        parts = totals.sort_by("part")
+        top, below = (np.concatenate([_counts_in(x.as_py()) for x in parts[name]]) for name in ("top", "below"))
+        tokens, distinct = (totals[name].to_numpy().sum() for name in ("tokens", "distinct"))
+        single, model = trie.log_probabilities(top, below, tokens + distinct + 1)
+        starts = np.cumsum(n) - n
+        known = np.add.reduceat((top[trie.word] > 0).astype(np.int64), starts)
+        columns = [texts["doc_id"], texts["held_out"], pa.array(n), pa.array(known), pa.array(np.full(len(n), tokens))]
+        columns += [pa.array(np.add.reduceat(logs, starts)) for logs in (single, model)]
+        return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    grouped = texts.withColumn("texts", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")).groupBy("texts")
+    totals = grouped.applyInArrow(_list_branches(groups), _BRANCHES).groupBy("part").applyInArrow(_add_up, _TOTALS)
+    return grouped.cogroup(totals.groupBy("texts")).applyInArrow(
+        score,
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
-    copies = scored.where(F.size("rare") > 0).groupBy("doc_id", "rare_hash").agg(F.count(F.lit(1)).alias("copies"))
-    seen = seen.join(copies, ["doc_id", "rare_hash"])
-    gain = F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0))
-    return scored.drop("rare").join(seen, ["doc_id", "rare_hash"], "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce(F.col("more") / F.col("copies"), F.lit(0)).cast("long")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + gain).alias("base_score"),
-        (F.col("model") + gain).alias("score"),
-    )
-
-
-def _ngram_keys_in(opened: Callable[[], Trie], order: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    return _ngram_keys(opened(), order)
-
-
-def _ngram_keys(trie: Trie, order: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Keys of the n-grams whose first words are in the trie and whose last is a frequent word."""
-
-    def keys(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        at = trie.words.find(hashes)
-        ids = np.where(at >= 0, trie.word_ids[at], -1) if len(trie.counts) else at
-        place = trie.contexts(ids, row, order - 1)
-        both = np.flatnonzero((place[:-1] >= 0) & (ids[1:] >= 0) & (row[1:] == row[:-1]))
-        return (place[both] * trie.ids + ids[both + 1]).astype(np.uint64)
-
-    return keys
-
-
-def _shorter_logs(builder: TrieBuilder, order: int) -> Callable[[np.ndarray], np.ndarray]:
-    """Logarithms of the last words' probabilities after one word less of context."""
-    ids = np.uint64(builder.ids)
-    if order == 2:
-        return lambda keys: builder.word_logs[(keys % ids).astype(np.int64)]
-    level = EliasFano(builder.bits[1], builder.arrays["low1"], builder.arrays["high1"])
-    pairs = builder.pairs
-
-    def logs(keys: np.ndarray) -> np.ndarray:
-        middle, last = pairs[(keys // ids).astype(np.int64)] % ids, keys % ids
-        place = level.find(middle * ids + last)
-        backed = builder.arrays["rest1"][middle.astype(np.int64)] / -QUANTA + builder.word_logs[last.astype(np.int64)]
-        return np.where(place >= 0, builder.arrays["scores1"][place] / -QUANTA, backed)
-
-    return logs

@@ -5,13 +5,14 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fondspark.llm import neardup
+from fondspark.llm import neardup, ngrams
 from fondspark.llm.bpe import BytesToText, WordBpe, encode_documents
 from fondspark.llm.language import identify_languages
 from fondspark.llm.mixing import mix_sources
@@ -261,3 +262,25 @@ def test_bands_are_dealt_without_sketches(spark, monkeypatch, capsys):
     moved = [x for plan in plans if "Generate" in plan for x in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
     assert any("band#" in columns for columns in moved)
     assert not any("band#" in columns and "bits0#" in columns for columns in moved)
+
+
+def test_scores_follow_all_ngrams_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 40_000)  # several groups of texts, so that their counts have to meet
+    common = "the letter of the keeper of the house " * 40
+    texts = [common + prose(i % 40, 160) for i in range(160)] + [None, "", "one", "one two"]
+    tokens = [re.findall(r"\S+", (t or "").lower()) + ["<end>"] for t in texts]
+    counts = Counter(tuple(t[i : i + n]) for k, t in enumerate(tokens) if k % 7 != 2 for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(c for ngram, c in counts.items() if len(ngram) == 1)
+    distinct = sum(len(ngram) == 1 for ngram in counts)
+
+    def chance(*words):
+        if len(words) == 1:
+            return (counts[words] + 1) / (total + distinct + 1)
+        return (counts[words] + ngrams.PRIOR * chance(*words[1:])) / (counts[words[:-1]] + ngrams.PRIOR)
+
+    rows = score_documents(frame(spark, texts), F.col("doc_id") % 7 == 2).collect()
+    assert len(rows) == len(texts)
+    for x in rows:
+        t = tokens[x.doc_id]
+        assert x.score == pytest.approx(sum(math.log10(chance(*t[max(0, i - 2) : i + 1])) for i in range(len(t))))
+        assert x.train_tokens == total
