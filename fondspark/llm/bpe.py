@@ -15,7 +15,6 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fondspark.llm.remember import remembered
+
 WINDOW = 256
 STRETCH = 1 << 16
 CACHED_WORDS = 250_000
@@ -197,12 +198,6 @@ class WordBpe:
         return "".join(self.names[i] if self.names[i] in self.special else machine.feed(self.names[i]) for i in ids)
 
 
-@lru_cache(maxsize=2)
-def word_bpe(definition: str) -> WordBpe:
-    """One encoder for each worker process and vocabulary."""
-    return WordBpe(definition)
-
-
 def read_definition(spark: SparkSession, path: str) -> str:
     """The vocabulary file's text; it is read where the job is planned and sent along with its tasks."""
     with open(path, encoding="utf-8") as file:
@@ -233,7 +228,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, with_ids: bool = Fal
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = word_bpe(definition.value)
+        bpe = remembered(definition.value, lambda: WordBpe(definition.value))
         for batch in batches:
             for start in range(0, len(batch), ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)

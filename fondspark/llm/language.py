@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondspark.llm.remember import forget, remembered
 from fondspark.llm.staging import staged
 from fondspark.llm.words import Words, word_slices
 
@@ -189,6 +190,7 @@ def learn_pieces(texts: DataFrame, pieces: Pieces) -> tuple[list[str], np.ndarra
         known = words.sparkSession.sparkContext.broadcast((pieces, languages, chance))
 
         def expect(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            forget()
             pieces, languages, chance = known.value
             total = np.zeros_like(chance)
             for batch in batches:
@@ -238,9 +240,6 @@ class WordScores:
         return place, scores
 
 
-_READY: dict[str, WordScores] = {}
-
-
 def identify_languages(docs: DataFrame, learn_from: Column, model_path: str) -> DataFrame:
     """The language of every whole text, learned from text and lang of the rows where ``learn_from`` holds.
 
@@ -256,10 +255,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, model_path: str) ->
     model, name = docs.sparkSession.sparkContext.broadcast((pieces, chance)), uuid.uuid4().hex
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _READY:
-            _READY.clear()
-            _READY[name] = WordScores(*model.value)
-        words_of = _READY[name]
+        words_of = remembered(name, lambda: WordScores(*model.value))
         for batch in batches:
             for words in word_slices(batch.column(2)):
                 place, scores = words_of.of(words)

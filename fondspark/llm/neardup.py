@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fondspark.llm.remember import forget
 from fondspark.llm.staging import staged
 from fondspark.llm.words import Words, mix, word_slices
 
@@ -99,6 +100,7 @@ def parity_sketches(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         for words in word_slices(batch.column(3)):
             rows, values = distinct_sets(*shingles(words))

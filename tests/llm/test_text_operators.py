@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -18,6 +19,7 @@ from fondspark.llm.language import identify_languages
 from fondspark.llm.mixing import mix_sources
 from fondspark.llm.neardup import near_duplicates, parity_sketches
 from fondspark.llm.ngrams import score_documents
+from fondspark.llm.remember import remembered
 from fondspark.llm.repeats import remove_repeats
 from fondspark.llm.sharding import shard_by_tree
 from fondspark.llm.staging import staged
@@ -284,3 +286,15 @@ def test_scores_follow_all_ngrams_however_rare(spark, monkeypatch):
         t = tokens[x.doc_id]
         assert x.score == pytest.approx(sum(math.log10(chance(*t[max(0, i - 2) : i + 1])) for i in range(len(t))))
         assert x.train_tokens == total
+
+
+def test_a_worker_keeps_one_thing_between_tasks():
+    class Words(dict):
+        """Something that can be referred to weakly."""
+
+    first = weakref.ref(remembered("languages", Words))
+    assert remembered("languages", Words) is first()
+    second = weakref.ref(remembered("encoder", Words))
+    assert first() is None and second() is not None
+    assert not list(neardup._bands(iter([])))  # needs the memory for itself
+    assert second() is None
