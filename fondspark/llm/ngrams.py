@@ -142,7 +142,7 @@ def _list_branches(parts: int):
     def branches(texts: pa.Table) -> pa.Table:
         group = texts["texts"][0].as_py()
         texts, _, row, trie = _group_trie(texts)
-        held_out = texts["held_out"].to_numpy()
+        held_out = texts["held_out"].fill_null(True).to_numpy()
         top_uses, below_uses = trie.uses(~held_out[row])
         cuts = np.searchsorted(trie.top, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
         below_cuts = np.searchsorted(trie.below, cuts.astype(np.uint64) << np.uint64(NEXT_BITS))
@@ -197,7 +197,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     Tokens are words with A-Z in lower case, and an end after each text; a null text is empty.  One-word probabilities
     are (count + 1) / (tokens + distinct + 1).  Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 from one-word probabilities) and score (log10 from all n-grams of up to three words).
-    Repeated rows each get a row.  Other columns than doc_id and text are not read.
+    Texts where ``held_out`` is null are scored, but not learned from.  Repeated rows each get a row.  Other columns than
+    doc_id and text are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     groups = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // GROUP_BYTES + 1

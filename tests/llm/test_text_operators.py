@@ -298,3 +298,10 @@ def test_a_worker_keeps_one_thing_between_tasks():
     assert first() is None and second() is not None
     assert not list(neardup._bands(iter([])))  # needs the memory for itself
     assert second() is None
+
+
+def test_texts_without_an_id_are_scored_but_not_learned_from(spark):
+    docs = spark.createDataFrame([(1, "one two"), (None, "one two three"), (2, "four")], "doc_id long, text string")
+    rows = {x.doc_id: x for x in score_documents(docs, F.col("doc_id") == 2).collect()}
+    assert [(rows[i].held_out, rows[i].n_tokens, rows[i].n_known) for i in (1, None, 2)] == [(False, 3, 3), (None, 4, 3), (True, 2, 1)]
+    assert all(x.train_tokens == 3 for x in rows.values())
